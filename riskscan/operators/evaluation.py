@@ -161,10 +161,11 @@ def score_curve(
 ) -> DataFrame:
     """One point per distinct score per group, highest first.
 
-    Columns: ``*by, score, pos, neg, idx, tp, fp, P, N, n`` where ``tp`` and
-    ``fp`` count the rows with a score at or above this one, ``idx`` is the
-    point's 1-based position, ``P``, ``N`` the group's positives and
-    negatives and ``n`` its number of points.
+    Columns: ``*by, score, pos, neg, idx, tp, fp, pos_total, neg_total,
+    points`` where ``tp`` and ``fp`` count the rows with a score at or above
+    this one, ``idx`` is the point's 1-based position, ``pos_total`` and
+    ``neg_total`` the group's positives and negatives and ``points`` its
+    number of distinct scores.
     """
     points = _score_points(df, label, score, by)
     rng = _range_of_score(points, score, by, rows_per_range)
@@ -184,9 +185,9 @@ def score_curve(
         F.coalesce(F.sum("_rpos").over(above), F.lit(0)).alias("_opos"),
         F.coalesce(F.sum("_rneg").over(above), F.lit(0)).alias("_oneg"),
         F.coalesce(F.sum("_rn").over(above), F.lit(0)).alias("_on"),
-        F.sum("_rpos").over(whole).alias("P"),
-        F.sum("_rneg").over(whole).alias("N"),
-        F.sum("_rn").over(whole).alias("n"),
+        F.sum("_rpos").over(whole).alias("pos_total"),
+        F.sum("_rneg").over(whole).alias("neg_total"),
+        F.sum("_rn").over(whole).alias("points"),
     )
     # Within one range: a bounded number of distinct scores per task.
     within = Window.partitionBy(*by, "_range").orderBy(F.desc(score)).rowsBetween(
@@ -201,9 +202,9 @@ def score_curve(
         (F.col("_on") + F.row_number().over(Window.partitionBy(*by, "_range").orderBy(F.desc(score)))).alias("idx"),
         (F.col("_opos") + F.sum("pos").over(within)).alias("tp"),
         (F.col("_oneg") + F.sum("neg").over(within)).alias("fp"),
-        "P",
-        "N",
-        "n",
+        "pos_total",
+        "neg_total",
+        "points",
     )
 
 
@@ -211,22 +212,23 @@ def _areas(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC and PR areas by trapezoids from ``tp``, ``fp`` and the previous point."""
     tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
     ptp, pfp = F.col("ptp").cast("double"), F.col("pfp").cast("double")
-    P, N = F.col("P").cast("double"), F.col("N").cast("double")
-    roc_piece = ((fp - pfp) / N) * ((tp + ptp) / (F.lit(2.0) * P))
+    npos, nneg = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
+    roc_piece = ((fp - pfp) / nneg) * ((tp + ptp) / (F.lit(2.0) * npos))
     prec = tp / (tp + fp)
     prev_prec = F.when(ptp + pfp == 0, prec).otherwise(ptp / (ptp + pfp))
-    pr_piece = ((tp - ptp) / P) * ((prec + prev_prec) / F.lit(2.0))
+    pr_piece = ((tp - ptp) / npos) * ((prec + prev_prec) / F.lit(2.0))
+    both = (F.col("pos_total") > 0) & (F.col("neg_total") > 0)
     sums = curve.groupBy(*by).agg(
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
-        F.sum(F.when((F.col("P") > 0) & (F.col("N") > 0), roc_piece)).alias("_roc"),
-        F.sum(F.when(F.col("P") > 0, pr_piece)).alias("_pr"),
+        F.first("pos_total").alias("_pos"),
+        F.first("neg_total").alias("_neg"),
+        F.sum(F.when(both, roc_piece)).alias("_roc"),
+        F.sum(F.when(both, pr_piece)).alias("_pr"),
     )
 
     def edge(value: Column) -> Column:
         return (
-            F.when(F.col("P") == 0, F.lit(0.0))
-            .when(F.col("N") == 0, F.lit(1.0))
+            F.when(F.col("_pos") == 0, F.lit(0.0))
+            .when(F.col("_neg") == 0, F.lit(1.0))
             .otherwise(value)
         )
 
@@ -268,15 +270,15 @@ def auc_binned(
     than two points per run means no thinning.
     """
     curve = score_curve(df, label, score, by, rows_per_range)
-    grouping = F.floor(F.col("n") / F.lit(num_bins))
+    grouping = F.floor(F.col("points") / F.lit(num_bins))
     chunk = F.when(grouping < 2, F.col("idx")).otherwise(
         F.floor((F.col("idx") - 1) / grouping)
     )
     thinned = curve.groupBy(*by, chunk.alias("_chunk")).agg(
         F.max("tp").alias("tp"),
         F.max("fp").alias("fp"),
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
+        F.first("pos_total").alias("pos_total"),
+        F.first("neg_total").alias("neg_total"),
     )
     # At most about num_bins points per group remain, so this window is bounded.
     w = Window.partitionBy(*by).orderBy("_chunk")
