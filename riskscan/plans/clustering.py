@@ -96,7 +96,8 @@ def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 16), init_steps: i
 def _fit_and_assign(spark: SparkSession, tables_dir: str, k: int = 9, init_steps: int = 2):
     prep = prepare(spark, tables_dir)
     centers = C.fit_kmeans(prep.scaled, k, seed=1, max_iter=200, init_steps=init_steps)
-    return C.assign_clusters(prep.scaled, centers), centers
+    assigned = C.assign_clusters(prep.usable, centers).select(KEY, LABEL, "cluster")
+    return prep.per_key(assigned), centers
 
 
 def fit_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
