@@ -57,9 +57,9 @@ def prepare_split(
 ) -> tuple[DataFrame, DataFrame, FeatureScale]:
     """Scaled train and holdout rows of the keyed 80/20 split.
 
-    ``scale_on="all"`` learns the scale from every feature row, as the
-    classic flow does; ``"train"`` learns it from the train rows only, so
-    nothing of the holdout leaks into training.
+    ``scale_on="all"`` learns the scale from every feature row (the
+    default); ``"train"`` learns it from the train rows only, so nothing
+    of the holdout leaks into training.
     """
     rows = keyed_split(feature_rows(card_txns(spark, tables_dir)), 0.2, seed)
     if scale_on == "train":
