@@ -1,6 +1,7 @@
 """Jobs without their own reference SQL agree with jobs that have one."""
 
 from conftest import data_dir, rows_of
+from riskscan.operators import evaluation as E
 from riskscan.plans import clustering, evaluation, kmeans_detection, reporting, svm_detection
 from riskscan.streaming import runs
 
@@ -10,11 +11,16 @@ SCALE = "odd"
 def test_evaluate_detector_scores_agrees_with_parts(spark):
     d = data_dir(SCALE)
     long = {(r["model"], r["metric"]): r["value"] for r in evaluation.evaluate_detector_scores(spark, d).collect()}
-    for r in evaluation.classification_metrics(spark, d).collect():
+    complete = evaluation.unique_scores(spark, d).where(
+        "Class IS NOT NULL AND margin IS NOT NULL AND prediction IS NOT NULL"
+    )
+    metrics = E.classification_metrics(E.confusion_counts(complete, "Class", "prediction", ("model",)))
+    for r in metrics.collect():
         for m in ("TP", "FP", "TN", "FN", "Accuracy", "Precision", "Recall", "F1_Score"):
             assert long[(r["model"], m)] == float(r[m])
-    for r in evaluation.auc_roc_exact(spark, d).collect():
+    for r in E.auc_exact(complete, by=("model",)).collect():
         assert abs(long[(r["model"], "AUC_ROC")] - r["auc_roc"]) < 1e-12
+        assert abs(long[(r["model"], "AUC_PR")] - r["auc_pr"]) < 1e-12
 
 
 def test_detector_comparison_agrees_with_fixed_kmeans(spark):
