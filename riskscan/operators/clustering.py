@@ -40,11 +40,11 @@ def load_centers(centroids: DataFrame, k: int | None = None) -> dict[int, tuple[
     sel = centroids.select("model_id", "k", "cluster", "center")
     if k is not None:
         sel = sel.where(F.col("k") == F.lit(k))
-    n = sel.count()
-    if n > MAX_CENTERS:
-        raise ValueError(f"{n} centres are too many to inline (limit {MAX_CENTERS})")
+    rows = sel.orderBy("model_id", "cluster").limit(MAX_CENTERS + 1).collect()
+    if len(rows) > MAX_CENTERS:
+        raise ValueError(f"more than {MAX_CENTERS} centres are too many to inline")
     models: dict[int, tuple[int, Centers]] = {}
-    for r in sel.orderBy("model_id", "cluster").collect():
+    for r in rows:
         mk, cs = models.setdefault(int(r["model_id"]), (int(r["k"]), []))
         cs.append((int(r["cluster"]), [float(v) for v in r["center"]]))
     return models
