@@ -1,43 +1,39 @@
-"""Where jobs keep their outputs, checkpoints and streaming progress.
+"""Where jobs keep their outputs, intermediate tables and streaming progress.
 
-On a cluster every executor must reach these folders, so they live under
-the shared folder named by ``spark.checkpoint.dir``. A local session that
-leaves it unset gets a fresh temporary folder; a cluster session that
-leaves it unset is an error, because a machine-local folder would not
-survive the loss of that machine.
+On a cluster every executor must reach these folders. They lie under the folder
+that ``riskscan.work.dir`` names, which can be set in a running session, or else
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+WORK_CONF = "riskscan.work.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints."""
-    base = spark.conf.get(CHECKPOINT_CONF, None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The shared folder for job outputs and intermediate tables."""
+    base = (
+        spark.conf.get(WORK_CONF, None)
+        or spark.conf.get(CHECKPOINT_CONF, None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not base:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder every executor can reach"
-            )
-        base = tempfile.mkdtemp(prefix="riskscan-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError(f"set {WORK_CONF} or {CHECKPOINT_CONF} to a folder that every executor can reach")
     return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job``."""
     return f"{work_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, job: str) -> DataFrame:
+    """Write ``table`` to a new folder and read it back, so that it is computed once."""
+    path = run_dir(table.sparkSession, job)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -27,7 +27,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskscan-test-"))
+    session.conf.set("riskscan.work.dir", tempfile.mkdtemp(prefix="riskscan-test-"))
     yield session
 
 
