@@ -26,7 +26,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
     session.conf.set("riskscan.work.dir", tempfile.mkdtemp(prefix="riskscan-test-"))
     yield session
 
