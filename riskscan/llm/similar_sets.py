@@ -12,8 +12,8 @@ trees are walked together, and pairs of nodes below that bound are left out.
 1. Sets are ordered: shingles of common passages last, the others by hash. Linked
    sets share one of their first ``n - ceil(0.8 n) + 1`` shingles (prefix
    filtering). Those that occur once in the corpus (``repeats``) are left out.
-2. Sets that share such a shingle meet in a task, with small bitmaps. Trees link
-   those that may be similar. Sets with a common shingle first are dealt to
+2. Sets that share such a shingle meet in a task, with small bitmaps; the same sets
+   meet once, however much they share. Trees link those that may be similar. Sets with a common shingle first are dealt to
    several tasks, in pairs of lots. Equal sets count as one.
 3. Within the few, tight groups so found, trees with a bit for every shingle
    decide exactly. Large groups are compared in pairs of lots as well.
@@ -173,8 +173,8 @@ def _meetings(lot: int, lots: int) -> list[int]:
     return [min(lot, other) * lots + max(lot, other) for other in range(lots)]
 
 
-def _possible_links(docs: DataFrame, common, size: int, likeness: int, sketch_bits: int) -> DataFrame:
-    """Links between names of sets that connect all that may be similar."""
+def _possible_links(docs: DataFrame, sets: DataFrame, common, size: int, likeness: int, sketch_bits: int) -> DataFrame:
+    """Links that connect all of ``sets`` (``name, size, bits``, each once) that may be similar."""
 
     def distinct_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
         for _, shingles in _shingles(batch.column(0), size, common.value):
@@ -191,56 +191,65 @@ def _possible_links(docs: DataFrame, common, size: int, likeness: int, sketch_bi
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            keys, names, sizes, bitmaps = [], [], [], []
+            keys, names, counts = [np.zeros(0, np.uint64)], [], []
             for name, shingles in distinct_sets(batch, seen):
                 start = _prefix(shingles, likeness)
                 start = start[repeats.maybe_repeated(start, repeated.value)]
-                if not len(start):
-                    continue
-                rare = start[start < _COMMON]
-                shared = start[len(rare) :]
-                own = [rare] + [mix(shared + np.uint64(k + 1)) for k in _meetings(name % LOTS, LOTS)] * bool(len(shared))
-                own = np.concatenate(own)
-                width = _bitmap_size(len(shingles))
-                bits = _bitmap((mix(shingles) & np.uint64(width - 1)).astype(np.int64), width)
-                keys.append(own)
-                names += [name] * len(own)
-                sizes += [len(shingles)] * len(own)
-                bitmaps += [bits] * len(own)
-                if len(names) > 20_000:
-                    yield _postings(keys, names, sizes, bitmaps)
-                    keys, names, sizes, bitmaps = [], [], [], []
-            if names:
-                yield _postings(keys, names, sizes, bitmaps)
+                own = [start[start < _COMMON]]
+                if len(shared := start[len(own[0]) :]):
+                    own += [mix(shared + np.uint64(k + 1)) for k in _meetings(name % LOTS, LOTS)]
+                keys += own
+                names.append(name)
+                counts.append(sum(map(len, own)))
+            columns = [np.concatenate(keys).view(np.int64), np.repeat(np.array(names, np.int64), np.array(counts, np.int64))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "name"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        meetings, names = [], []
+        for _, met in groupby(rows, key=lambda row: row[0]):
+            own = sorted({name for _, name in met})
+            if len(own) > 1 and (meeting := _name(np.array(own))) not in seen:
+                seen.add(meeting)
+                meetings += [meeting] * len(own)
+                names += own
+            if len(names) > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(meetings), pa.array(names)], ["meeting", "name"])
+                meetings, names = [], []
+        if names:
+            yield pa.RecordBatch.from_arrays([pa.array(meetings), pa.array(names)], ["meeting", "name"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = Groups()
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         links: list[tuple[int, int]] = []
         for _, met in groupby(rows, key=lambda row: row[0]):
-            sets = {name: (n, bits) for _, name, n, bits in met}
-            if len(sets) > 1:
-                links += _by_width(sets, groups, likeness)
+            links += _by_width({name: (n, bits) for _, name, n, bits in met}, groups, likeness)
             if len(links) > 10_000:
                 yield _edges(links)
                 links = []
         if links:
             yield _edges(links)
 
-    return (
+    # Most shingles that two sets share bring together the same sets: once is enough.
+    meetings = (
         docs.select("text")
-        .mapInArrow(deal, "key long, name long, size int, bits binary")
+        .mapInArrow(deal, "key long, name long")
         .repartition("key")
         .sortWithinPartitions("key")
+        .mapInArrow(meet, "meeting long, name long")
+        .distinct()
+    )
+    return (
+        meetings.join(sets.select("name", "size", "bits"), "name")
+        .select("meeting", "name", "size", "bits")
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
         .mapInArrow(compare, "a long, b long")
     )
 
 
-def _postings(keys: list, names: list, sizes: list, bitmaps: list) -> pa.RecordBatch:
-    columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(names), pa.array(sizes, pa.int32()), pa.array(bitmaps)]
-    return pa.RecordBatch.from_arrays(columns, ["key", "name", "size", "bits"])
-
-
 def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
 
@@ -313,16 +322,19 @@ def similar_documents(
 
     def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, names = [0] * len(batch), [None] * len(batch)
+            counts, names, bitmaps = [0] * len(batch), [None] * len(batch), [None] * len(batch)
             for row, shingles in _shingles(batch.column(1), size, common.value):
+                width = _bitmap_size(len(shingles))
                 counts[row], names[row] = len(shingles), _name(shingles)
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "name"])
-
-    sets = stored(docs.mapInArrow(name_sets, "doc_id long, n_shingles long, name long"), "sets")
-    groups = components(_possible_links(docs, common, size, likeness, sketch_bits))
-    first = sets.groupBy("name", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    members = stored(first.join(groups, first.name == groups.node).select("doc_id", "name", "n_shingles", "root"), "members")
+                bitmaps[row] = _bitmap((mix(shingles) & np.uint64(width - 1)).astype(np.int64), width)
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.int64()), pa.array(bitmaps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "name", "bits"])
+
+    sets = stored(docs.mapInArrow(name_sets, "doc_id long, n_shingles long, name long, bits binary"), "sets")
+    firsts = sets.where("name is not null").groupBy("name", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
+    distinct = sets.join(firsts.select("doc_id"), "doc_id", "left_semi").select("name", F.col("n_shingles").alias("size"), "bits")
+    groups = components(_possible_links(docs, distinct, common, size, likeness, sketch_bits))
+    members = stored(firsts.join(groups, firsts.name == groups.node).select("doc_id", "name", "n_shingles", "root"), "members")
     lots = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / LOT_SHINGLES).alias("lots"))
     links = _exact_links(docs, members.join(lots, "root").select("doc_id", "name", "root", "lots"), common, size, likeness)
     linked = components(links)
