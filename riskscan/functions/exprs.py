@@ -52,33 +52,6 @@ def unit_hash(tag: str, key: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def squared_distance(xs: Sequence[Column], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance of a row to a fixed point, summed in order."""
-    terms = [(x - F.lit(float(c))) * (x - F.lit(float(c))) for x, c in zip(xs, center)]
-    return reduce(lambda a, b: a + b, terms)
-
-
-def nearest_center(xs: Sequence[Column], centers: Sequence[tuple[int, Sequence[float]]]) -> Column:
-    """Id of the centre nearest to the row; ties go to the lower id.
-
-    ``centers`` holds ``(cluster_id, values)`` pairs. The minimum is taken
-    over ``struct(distance, id)``, so equal distances fall back to the id.
-    """
-    if not centers:
-        return F.lit(None).cast("int")
-    pairs = [
-        F.struct(squared_distance(xs, vals).alias("d"), F.lit(int(cid)).alias("c"))
-        for cid, vals in centers
-    ]
-    return F.array_min(F.array(*pairs))["c"]
-
-
-def affine(xs: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    """``sum(w_i * x_i) + b``, summed in feature order."""
-    terms = [x * F.lit(float(w)) for x, w in zip(xs, weights)]
-    return reduce(lambda a, b: a + b, terms, F.lit(0.0)) + F.lit(float(intercept))
-
-
 # -- Exact decimal rounding ------------------------------------------------------------
 #
 # Java's formatter rounds the shortest decimal form of a double, so 0.15

@@ -1,10 +1,9 @@
 """Clustering detector: k-means on scaled features, scored by fraud separation.
 
-Rows are assigned to the nearest centre with a plain column expression
-(squared Euclidean distance, ties to the lower id), so a stored model and
-a freshly fitted one are applied the same way and the assignment stays
-inside generated code. Centres are model parameters: at most a few
-hundred small vectors, brought to the driver and inlined as literals.
+Rows are assigned to the nearest centre (squared Euclidean distance, ties to
+the lower id) on Arrow batches with numpy, whatever the number of centres: as
+generated code, the distances would outgrow what the JVM compiles. Centres are
+model parameters, small vectors that are brought to the driver.
 """
 
 from __future__ import annotations
@@ -19,30 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskscan.functions.exprs import nearest_center
-from riskscan.functions.schema import FEATURES, LABEL
-from riskscan.operators.features import vector_elements
+from riskscan.functions.schema import LABEL
 
 Centers = list[tuple[int, list[float]]]
 
-# Models are brought to the driver; this bounds what may be collected.
-MAX_CENTERS = 5000
-# Centres written into one generated expression, at most.
-MAX_INLINE_CENTERS = 32
-
 
 def load_centers(centroids: DataFrame, k: int | None = None) -> dict[int, tuple[int, Centers]]:
     """Stored models as ``{model_id: (k, [(cluster, center), ...])}``.
 
     ``k`` keeps only the models with that many clusters. The table holds
-    model parameters, so its size is checked before it is collected.
+    model parameters: one small row per centre.
     """
     sel = centroids.select("model_id", "k", "cluster", "center")
     if k is not None:
         sel = sel.where(F.col("k") == F.lit(k))
-    rows = sel.orderBy("model_id", "cluster").limit(MAX_CENTERS + 1).collect()
-    if len(rows) > MAX_CENTERS:
-        raise ValueError(f"more than {MAX_CENTERS} centres are too many to inline")
+    rows = sel.orderBy("model_id", "cluster").collect()
     models: dict[int, tuple[int, Centers]] = {}
     for r in rows:
         mk, cs = models.setdefault(int(r["model_id"]), (int(r["k"]), []))
@@ -62,17 +52,15 @@ def assign_clusters(
     df: DataFrame, centers: Centers, vector: str = "scaled", out: str = "cluster"
 ) -> DataFrame:
     """Adds ``out``: the id of the nearest centre to the ``vector`` array."""
-    if len(centers) > MAX_INLINE_CENTERS:
-        return df.withColumn(out, _nearest_in_batches({0: centers})(F.col(vector))[0])
-    xs = vector_elements(vector, len(centers[0][1]) if centers else len(FEATURES))
-    return df.withColumn(out, nearest_center(xs, centers))
+    if not centers:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    return df.withColumn(out, _nearest_in_batches({0: centers})(F.col(vector))[0])
 
 
 def _nearest_in_batches(models: Mapping[int, Centers]):
     """A vectorised UDF: for each row, the nearest centre id under every model.
 
-    Distances are summed feature by feature in order, exactly like the
-    column expression; ``argmin`` keeps the first (lowest) id on ties.
+    Distances are summed feature by feature in order; ``argmin`` keeps the first (lowest) id on ties.
     """
     ordered = [
         (np.array([c for _, c in sorted(cs)], dtype="float64"), np.array([i for i, _ in sorted(cs)]))
@@ -95,20 +83,10 @@ def _nearest_in_batches(models: Mapping[int, Centers]):
 
 
 def assign_all(df: DataFrame, models: Mapping[int, Centers], vector: str = "scaled") -> DataFrame:
-    """Adds ``_clusters``: an array of ``(model_id, cluster)``, one per model.
-
-    A few centres are inlined as column expressions. Beyond that the
-    generated code would outgrow the JVM's 64 KB method limit, so the
-    distances are computed on Arrow batches with numpy instead.
-    """
+    """Adds ``_clusters``: an array of ``(model_id, cluster)``, one per model."""
     ordered = sorted(models.items())
     ids = F.array(*[F.lit(int(mid)) for mid, _ in ordered])
-    if sum(len(cs) for _, cs in ordered) <= MAX_INLINE_CENTERS:
-        dim = len(ordered[0][1][0][1]) if ordered else len(FEATURES)
-        xs = vector_elements(vector, dim)
-        clusters = F.array(*[nearest_center(xs, cs) for _, cs in ordered])
-    else:
-        clusters = _nearest_in_batches(models)(F.col(vector))
+    clusters = _nearest_in_batches(models)(F.col(vector))
     return df.withColumn(
         "_clusters", F.arrays_zip(ids.alias("model_id"), clusters.alias("cluster"))
     )
@@ -212,8 +190,6 @@ def flag_transactions(
     ``max_clusters`` rows: it is broadcast under that proven bound and the
     big side is never shuffled.
     """
-    if max_clusters > MAX_CENTERS:
-        raise ValueError("too many clusters to broadcast the high-risk list")
     hot = F.broadcast(high_risk.select(F.col(cluster).alias("_hot")).distinct())
     return (
         assigned.join(hot, F.col(cluster) == F.col("_hot"), "left")

@@ -227,7 +227,7 @@ def _areas(curve: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def edge(value: Column) -> Column:
         return (
-            F.when(F.col("_pos") == 0, F.lit(0.0))
+            F.when(F.coalesce("_pos", F.lit(0)) == 0, F.lit(0.0))
             .when(F.col("_neg") == 0, F.lit(1.0))
             .otherwise(value)
         )
@@ -265,14 +265,18 @@ def auc_binned(
 ) -> DataFrame:
     """``*by, auc_roc, auc_pr`` from a curve thinned to about ``num_bins`` points.
 
-    Runs of ``n // num_bins`` neighbouring points are merged into one, the
-    last of the run, as MLlib's binary evaluator does by default. Fewer
-    than two points per run means no thinning.
+    Neighbouring points are merged into runs that each hold the same share of
+    the positives, so a curve keeps its shape however rare they are. With no more
+    positives than runs, every score that has any stays a point of its own.
     """
     curve = score_curve(df, label, score, by, rows_per_range)
-    grouping = F.floor(F.col("points") / F.lit(num_bins))
-    chunk = F.when(grouping < 2, F.col("idx")).otherwise(
-        F.floor((F.col("idx") - 1) / grouping)
+    before = F.col("tp") - F.col("pos")
+    alone = 2 * before + (F.col("pos") > 0).cast("long")
+    share = F.floor(before * F.lit(num_bins) / F.greatest("pos_total", F.lit(1)))
+    chunk = (
+        F.when(F.col("points") <= 2 * num_bins, F.col("idx"))
+        .when(F.col("pos_total") <= num_bins, alone)
+        .otherwise(share)
     )
     thinned = curve.groupBy(*by, chunk.alias("_chunk")).agg(
         F.max("tp").alias("tp"),

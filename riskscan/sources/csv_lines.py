@@ -23,8 +23,8 @@ from riskscan.functions.schema import FEATURES
 FIELD_COUNT = len(FEATURES) + 1
 
 # Patterns of the record layout.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 HEADER_PREFIX = '"Time'
 
 # Line kinds and rejection reasons.
@@ -37,11 +37,11 @@ BAD_LABEL = "bad_label"
 
 def trimmed_text(line: Column) -> Column:
     """The line without one trailing carriage return and trailing blanks."""
-    return F.rtrim(F.regexp_replace(line, "\r$", ""))
+    return F.rtrim(F.regexp_replace(line, r"\r\z", ""))
 
 
 def _label_text(field: Column) -> Column:
-    return F.regexp_replace(field, '^"(.*)"$', "$1")
+    return F.regexp_replace(field, r'^"(.*)"\z', "$1")
 
 
 def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -40,6 +40,36 @@ def test_auc_one_class_edges(spark):
     assert (no_neg["auc_roc"], no_neg["auc_pr"]) == (1.0, 1.0)
 
 
+@pytest.mark.parametrize("positives", [5, 50, 500, 20_000])
+@pytest.mark.parametrize("noisy", [False, True])
+def test_binned_areas_hold_for_rare_positives(spark, positives, noisy):
+    rows = spark.range(200_000)
+    if noisy:
+        rows = rows.withColumn("id", F.when(F.col("id") < positives, (F.col("id") * 7919) % 60_000 + 0.5).otherwise(F.col("id")))
+        label = (F.col("id") % 1 != 0).cast("int")
+    else:
+        label = (F.col("id") < positives).cast("int")
+    df = rows.select((-F.col("id")).cast("double").alias("margin"), label.alias("Class"))
+    exact, binned = E.auc_exact(df).first(), E.auc_binned(df).first()
+    assert binned["auc_roc"] == pytest.approx(exact["auc_roc"], rel=0.05)
+    assert binned["auc_pr"] == pytest.approx(exact["auc_pr"], rel=0.05)
+
+
+def test_areas_without_rows_are_zero(spark):
+    none = scores(spark, AUC_ROWS).where("false")
+    assert tuple(E.auc_exact(none).first()) == tuple(E.auc_binned(none).first()) == (0.0, 0.0)
+
+
+def test_one_model_of_any_size_assigns_the_nearest_centre(spark):
+    rows = [(k, [float(k * 7 % 50), float(k % 11)]) for k in range(60)]
+    df = spark.createDataFrame(rows, "id int, scaled array<double>")
+    for n in (1, 9, 119):
+        centers = [(c, [float(c * 13 % 47), float(c % 9)]) for c in range(n)]
+        got = {r["id"]: r["cluster"] for r in C.assign_clusters(df, centers).collect()}
+        near = lambda v: min((sum((a - b) ** 2 for a, b in zip(v, center)), c) for c, center in centers)[1]
+        assert got == {k: near(v) for k, v in rows}
+
+
 def _brute_auc(rows):
     P = sum(y for _, y in rows)
     N = len(rows) - P
