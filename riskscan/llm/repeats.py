@@ -107,7 +107,7 @@ def repeated_cells(
         .mapInArrow(add, "part int, bitmap binary")
     )
     bitmap = np.zeros((parts, (1 << slice_bits) // 8), np.uint8)
-    for row in merged.collect():  # one row a slice: the size of the bits
+    for row in merged.toLocalIterator():  # one row a slice, so that the driver holds the bits once
         bitmap[row.part] = np.frombuffer(row.bitmap, np.uint8)
     return docs.sparkSession.sparkContext.broadcast(bitmap.reshape(ROWS, -1))
 
