@@ -13,8 +13,9 @@ trees are walked together, and pairs of nodes below that bound are left out.
    sets share one of their first ``n - ceil(0.8 n) + 1`` shingles (prefix
    filtering). Those that occur once in the corpus (``repeats``) are left out.
 2. Sets that share such a shingle meet in a task, with small bitmaps; the same sets
-   meet once, however much they share. Trees link those that may be similar. Sets with a common shingle first are dealt to
-   several tasks, in pairs of lots. Equal sets count as one.
+   meet once, however much they share. Trees link those that may be similar. Sets
+   with a common shingle first are dealt to several tasks, in pairs of lots. Equal
+   sets count as one.
 3. Within the few, tight groups so found, trees with a bit for every shingle
    decide exactly. Large groups are compared in pairs of lots as well.
 """
@@ -173,8 +174,8 @@ def _meetings(lot: int, lots: int) -> list[int]:
     return [min(lot, other) * lots + max(lot, other) for other in range(lots)]
 
 
-def _possible_links(docs: DataFrame, sets: DataFrame, common, size: int, likeness: int, sketch_bits: int) -> DataFrame:
-    """Links that connect all of ``sets`` (``name, size, bits``, each once) that may be similar."""
+def _possible_groups(docs: DataFrame, sets: DataFrame, common, size: int, likeness: int, sketch_bits: int) -> DataFrame:
+    """Groups (``node, root``) of all of ``sets`` (``name, size, bits``, each once) that may be similar."""
 
     def distinct_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
         for _, shingles in _shingles(batch.column(0), size, common.value):
@@ -241,13 +242,16 @@ def _possible_links(docs: DataFrame, sets: DataFrame, common, size: int, likenes
         .mapInArrow(meet, "meeting long, name long")
         .distinct()
     )
-    return (
+    links = (
         meetings.join(sets.select("name", "size", "bits"), "name")
         .select("meeting", "name", "size", "bits")
         .repartition("meeting")
         .sortWithinPartitions("meeting")
         .mapInArrow(compare, "a long, b long")
     )
+    groups = components(links)
+    repeated.destroy()  # the groups are stored, so nothing reads the bits again
+    return groups
 
 
 def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -333,11 +337,12 @@ def similar_documents(
     sets = stored(docs.mapInArrow(name_sets, "doc_id long, n_shingles long, name long, bits binary"), "sets")
     firsts = sets.where("name is not null").groupBy("name", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     distinct = sets.join(firsts.select("doc_id"), "doc_id", "left_semi").select("name", F.col("n_shingles").alias("size"), "bits")
-    groups = components(_possible_links(docs, distinct, common, size, likeness, sketch_bits))
+    groups = _possible_groups(docs, distinct, common, size, likeness, sketch_bits)
     members = stored(firsts.join(groups, firsts.name == groups.node).select("doc_id", "name", "n_shingles", "root"), "members")
     lots = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / LOT_SHINGLES).alias("lots"))
     links = _exact_links(docs, members.join(lots, "root").select("doc_id", "name", "root", "lots"), common, size, likeness)
     linked = components(links)
+    common.destroy()
     named = sets.join(linked, sets.name == linked.node, "left").select("doc_id", "n_shingles", F.coalesce("root", "name").alias("root"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
