@@ -304,18 +304,9 @@ def score_models(
     models: Mapping[int, Centers],
     label: str = LABEL,
     vector: str = "scaled",
-    dedup_key: str | None = None,
 ) -> DataFrame:
-    """``model_id, fraud_rate_variance`` for every model, from one pass.
-
-    With ``dedup_key``, rows may hold exact copies: each row is assigned
-    first and only ``(key, label, clusters)`` is shuffled to drop them.
-    """
-    if dedup_key is None:
-        assigned = assign_many(rows, models, vector, keep=(label,))
-    else:
-        per_row = assign_all(rows, models, vector).select(dedup_key, label, "_clusters")
-        assigned = per_row.dropDuplicates([dedup_key]).select(label, F.inline("_clusters"))
+    """``model_id, fraud_rate_variance`` for every model, from one pass."""
+    assigned = assign_many(rows, models, vector, keep=(label,))
     rates = cluster_fraud_rate(assigned, "cluster", label, by=("model_id",))
     return fraud_rate_variance(rates, by=("model_id",))
 

@@ -17,8 +17,8 @@ def _assigned_stored(spark: SparkSession, tables_dir: str, k: int = STORED_K) ->
     """Scaled feature rows with the nearest centre of the stored k-cluster model."""
     prep = prepare(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), k)
-    assigned = C.assign_clusters(prep.usable, centers).select(KEY, LABEL, "cluster")
-    return prep.per_key(assigned), len(centers)
+    assigned = C.assign_clusters(prep.scaled, centers).select(KEY, LABEL, "cluster")
+    return assigned, len(centers)
 
 
 def assign_clusters_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def sweep_k_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare(spark, tables_dir)
     stored = C.load_centers(kmeans_centroids(spark, tables_dir))
     scores = C.score_models(
-        prep.usable, {m: cs for m, (_, cs) in stored.items()}, dedup_key=KEY
+        prep.scaled, {m: cs for m, (_, cs) in stored.items()}
     )
     ks = spark.createDataFrame([(m, k) for m, (k, _) in stored.items()], "model_id long, k int")
     return F.broadcast(ks).join(scores, "model_id").select("k", "model_id", "fraud_rate_variance")
@@ -96,8 +96,8 @@ def sweep_k(spark: SparkSession, tables_dir: str, ks=range(2, 16), init_steps: i
 def _fit_and_assign(spark: SparkSession, tables_dir: str, k: int = 9, init_steps: int = 2):
     prep = prepare(spark, tables_dir)
     centers = C.fit_kmeans(prep.scaled, k, seed=1, max_iter=200, init_steps=init_steps)
-    assigned = C.assign_clusters(prep.usable, centers).select(KEY, LABEL, "cluster")
-    return prep.per_key(assigned), centers
+    assigned = C.assign_clusters(prep.scaled, centers).select(KEY, LABEL, "cluster")
+    return assigned, centers
 
 
 def fit_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:

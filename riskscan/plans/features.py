@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskscan.functions.schema import FEATURES, KEY, LABEL
 from riskscan.operators import features as FT
-from riskscan.plans.prepare import FEATURE_ROWS_SQL, PREPARED_SQL, prepare, sql_is_number
+from riskscan.plans.prepare import FEATURE_ROWS_SQL, PREPARED_SQL, learn_scale, prepare, sql_is_number
 from riskscan.sources.tables import card_txns
 from riskscan.sources.workspace import run_dir
 
@@ -92,7 +92,7 @@ def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_std_devs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``feature, position, stddev``: the learned scale of each feature."""
-    return FT.scale_table(prepare(spark, tables_dir).scale, spark)
+    return FT.scale_table(learn_scale(spark, tables_dir), spark)
 
 
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:

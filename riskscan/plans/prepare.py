@@ -1,8 +1,9 @@
 """Shared first steps of every detector job.
 
-Read the feed, keep one usable row per transaction, learn the feature
-scale and build the scaled vectors. Only the 30 standard deviations come
-back to the driver; everything else stays a lazy plan.
+Read the feed, keep one usable row per transaction, write those rows once,
+then learn the feature scale and build the scaled vectors from that copy: the
+feed is shuffled at full width a single time, however often a job reads its
+rows. Only the 30 standard deviations come back to the driver.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscan.functions.exprs import all_present
 from riskscan.functions.schema import FEATURES, KEY, LABEL
 from riskscan.operators.features import (
     FeatureScale,
@@ -22,6 +22,7 @@ from riskscan.operators.features import (
     scale_features,
 )
 from riskscan.sources.tables import card_txns
+from riskscan.sources.workspace import stored
 
 
 @dataclass
@@ -29,27 +30,18 @@ class Prepared:
     rows: DataFrame  # txn_id, Class, 30 raw features; one row per key
     scale: FeatureScale
     scaled: DataFrame  # txn_id, Class, scaled array<double>; one row per key
-    usable: DataFrame  # txn_id, Class, scaled: usable rows before de-duplication
 
-    def per_key(self, derived: DataFrame) -> DataFrame:
-        """Collapses resent copies of rows derived from ``usable``.
 
-        Scoring before this step keeps the expensive work on the map side
-        and shuffles only the narrow result columns.
-        """
-        return derived.dropDuplicates([KEY])
+def learn_scale(spark: SparkSession, tables_dir: str) -> FeatureScale:
+    """The feature scale alone, for jobs that don't read the rows again."""
+    return fit_scaler(feature_rows(card_txns(spark, tables_dir)))
 
 
-def prepare(spark: SparkSession, tables_dir: str, label_required: bool = True) -> Prepared:
+def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """Feature rows of ``card_txns``, their scale and their scaled vectors."""
-    txns = card_txns(spark, tables_dir)
-    rows = feature_rows(txns)
+    rows = stored(feature_rows(card_txns(spark, tables_dir)), "feature-rows")
     scale = fit_scaler(rows)
-    cond = all_present(FEATURES)
-    if label_required:
-        cond = F.col(LABEL).isNotNull() & cond
-    usable = scale_features(txns.select(KEY, LABEL, *FEATURES).where(cond), scale)
-    return Prepared(rows, scale, scale_features(rows, scale), usable)
+    return Prepared(rows, scale, scale_features(rows, scale))
 
 
 def prepare_split(
@@ -61,7 +53,7 @@ def prepare_split(
     default); ``"train"`` learns it from the train rows only, so nothing
     of the holdout leaks into training.
     """
-    rows = keyed_split(feature_rows(card_txns(spark, tables_dir)), 0.2, seed)
+    rows = keyed_split(stored(feature_rows(card_txns(spark, tables_dir)), "feature-rows"), 0.2, seed)
     if scale_on == "train":
         scale = fit_scaler(rows.where(F.col("split") == "train"))
     else:

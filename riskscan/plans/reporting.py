@@ -37,15 +37,13 @@ def clusters_by_fraud_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detector_comparison_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``Metric, KMeans, SVM`` of the stored nine-cluster and first linear models.
 
-    Both detectors score every usable row in one pass over the feed.
+    Both detectors score the same rows, one per transaction.
     """
     prep = prepare(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), 9)
     model = S.first_linear_model(svm_models(spark, tables_dir))
-    scored = prep.per_key(
-        S.score_svm(C.assign_clusters(prep.usable, centers), model, out="svm_flag").select(
-            KEY, LABEL, "cluster", "svm_flag"
-        )
+    scored = S.score_svm(C.assign_clusters(prep.scaled, centers), model, out="svm_flag").select(
+        KEY, LABEL, "cluster", "svm_flag"
     )
     hot = C.high_risk_clusters(C.cluster_profile(scored))
     both = C.flag_transactions(scored, hot, len(centers), out="kmeans_flag")
@@ -66,7 +64,7 @@ def score_unlabelled_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     prep = prepare(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), 9)
     model = S.first_linear_model(svm_models(spark, tables_dir))
-    labelled = prep.per_key(C.assign_clusters(prep.usable, centers).select(KEY, LABEL, "cluster"))
+    labelled = C.assign_clusters(prep.scaled, centers).select(KEY, LABEL, "cluster")
     hot = C.high_risk_clusters(C.cluster_profile(labelled))
     waiting = card_txns(spark, tables_dir).select(KEY, LABEL, *FEATURES).where(
         F.col(LABEL).isNull() & all_present(FEATURES)
@@ -105,7 +103,7 @@ def build_report(spark: SparkSession, kmeans_dir: str, svm_dir: str, out_dir: st
     }
     paths = {}
     for name, df in tables.items():
-        paths[name] = csv_sink(df, f"{out_dir}/{name}")
+        paths[name] = csv_sink(df, f"{out_dir}/{name}", files=1)
     return paths
 
 
@@ -127,7 +125,7 @@ def csv_sink_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the class distribution as headered CSV and reads it back typed."""
     out = f"{run_dir(spark, 'csv-sink')}/class_distribution"
     dist = P.class_distribution(card_txns(spark, tables_dir))
-    csv_sink(dist, out)
+    csv_sink(dist, out, files=1)
     return result_scan(spark, out, "class_distribution")
 
 

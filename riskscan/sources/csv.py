@@ -20,9 +20,6 @@ RESULT_SCHEMAS = {
     "split_distribution": "split STRING, Class INT, count BIGINT, split_total BIGINT",
 }
 
-# Result tables hold at most a few hundred rows; one file keeps them readable.
-SMALL_RESULT_FILES = 1
-
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Reads headered CSV files.
@@ -36,11 +33,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.schema(schema).csv(path)
 
 
-def csv_sink(df: DataFrame, path: str, files: int | None = SMALL_RESULT_FILES) -> str:
+def csv_sink(df: DataFrame, path: str, files: int | None = None) -> str:
     """Writes ``df`` as headered CSV, replacing the folder's earlier contents.
 
-    ``files`` merges the output into that many files, for small result
-    tables only; pass ``None`` to keep the partitioning of large outputs.
+    The output keeps its partitioning. ``files`` merges it into that many
+    files, which suits result tables of a few hundred rows.
     """
     out = df.coalesce(files) if files else df
     out.write.mode("overwrite").option("header", True).csv(path)

@@ -214,9 +214,7 @@ def confusion_metrics_feed(
 ):
     """Keeps running confusion counts and quality metrics per detector in ``metrics``."""
     scores = read_stream(spark, source, DETECTOR_SCORES_DDL, max_files_per_trigger)
-    unique = scores.dropDuplicates(["score_id"]).where(
-        F.col(LABEL).isNotNull() & F.col("prediction").isNotNull()
-    )
+    unique = scores.dropDuplicates(["score_id"])
     counts = E.confusion_counts(unique, LABEL, "prediction", ("model",)).drop("actual_fraud")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskscan.functions.schema import KEY, LABEL
 from riskscan.operators import clustering as C
 from riskscan.operators import svm as S
-from riskscan.plans.prepare import prepare
+from riskscan.plans.prepare import learn_scale, prepare
 from riskscan.sources.tables import kmeans_centroids, svm_models
 from riskscan.sources.workspace import run_dir
 from riskscan.streaming import feeds
@@ -27,7 +27,7 @@ def stored_high_risk(spark: SparkSession, tables_dir: str, k: int = 9):
     """The feature scale, the stored k-cluster centres and their high-risk ids."""
     prep = prepare(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), k)
-    assigned = prep.per_key(C.assign_clusters(prep.usable, centers).select(KEY, LABEL, "cluster"))
+    assigned = C.assign_clusters(prep.scaled, centers).select(KEY, LABEL, "cluster")
     hot = [r["cluster"] for r in C.high_risk_clusters(C.cluster_profile(assigned)).collect()]
     return prep.scale, centers, hot
 
@@ -35,7 +35,7 @@ def stored_high_risk(spark: SparkSession, tables_dir: str, k: int = 9):
 def stream_score_svm_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the feed as a stream with the first stored linear model."""
     out = run_dir(spark, "stream-svm")
-    scale = prepare(spark, tables_dir).scale
+    scale = learn_scale(spark, tables_dir)
     model = S.first_linear_model(svm_models(spark, tables_dir))
     feeds.score_feed(spark, table_stream_path(tables_dir, "card_txns"), out, scale, model)
     return feeds.read_batches(spark, f"{out}/scored")
@@ -52,9 +52,9 @@ def stream_flag_kmeans_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_cluster_profile_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A running per-cluster fraud profile of the feed under the stored model."""
     out = run_dir(spark, "stream-profile")
-    prep = prepare(spark, tables_dir)
+    scale = learn_scale(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), 9)
-    feeds.cluster_profile_feed(spark, table_stream_path(tables_dir, "card_txns"), out, prep.scale, centers)
+    feeds.cluster_profile_feed(spark, table_stream_path(tables_dir, "card_txns"), out, scale, centers)
     return spark.read.parquet(f"{out}/profile")
 
 
