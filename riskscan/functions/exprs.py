@@ -114,26 +114,3 @@ def format_fixed(x: Column, decimals: int) -> Column:
         )
     signed = F.when(n < 0, F.concat(F.lit("-"), body)).otherwise(body)
     return F.when(x.isNull(), F.lit(None).cast("string")).when(F.isnan(x), F.lit("NaN")).otherwise(signed)
-
-
-def count_above(sorted_values: Column, x: Column, max_len: int) -> Column:
-    """How many elements of an ascending array are strictly greater than ``x``.
-
-    A binary search written with ``aggregate``: about log2(max_len) steps
-    per row instead of one comparison per element.
-    """
-    steps = max(1, int(max_len).bit_length() + 1)
-    n = F.size(sorted_values)
-    start = F.struct(F.lit(0).alias("lo"), n.alias("hi"))
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi) / 2).cast("int")
-        go_left = F.element_at(sorted_values, mid + 1) > x
-        moved = F.when(go_left, F.struct(lo.alias("lo"), mid.alias("hi"))).otherwise(
-            F.struct((mid + 1).alias("lo"), hi.alias("hi"))
-        )
-        return F.when(lo < hi, moved).otherwise(acc)
-
-    first_greater = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step)["lo"]
-    return n - first_greater

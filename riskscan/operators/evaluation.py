@@ -6,32 +6,26 @@ many detectors at once.
 
 The ROC and PR areas are exact by default: one curve point per distinct
 score, highest first. The curve is built without ever sorting a whole
-group in one task: distinct scores are cut into ranges of bounded size,
+group in one task: distinct scores are range-partitioned and written once,
 each range is ordered on its own, and each range learns the counts above
 it from a small per-range table.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from riskscan.functions.exprs import count_above, ratio
+from riskscan.functions.exprs import ratio
 from riskscan.functions.schema import LABEL
+from riskscan.sources.workspace import stored
 
 METRIC_NAMES = ["TP", "FP", "TN", "FN", "Accuracy", "Precision", "Recall", "F1_Score"]
 AUC_NAMES = ["AUC_ROC", "AUC_PR"]
 
-# Distinct scores ordered together in one task, at most.
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
-# Groups x ranges whose cut points may be inlined into the plan.
-MAX_CUTS = 200_000
-
 
 def _is_one(c: Column) -> Column:
     return c.cast("double") == F.lit(1.0)
@@ -110,46 +104,15 @@ def _score_points(df: DataFrame, label: str, score: str, by: Sequence[str]) -> D
     )
 
 
-def _range_of_score(
-    points: DataFrame, score: str, by: Sequence[str], rows_per_range: int
-) -> Column:
-    """A range number per distinct score: 0 holds the highest scores.
+def _ranged_points(points: DataFrame, score: str, by: Sequence[str], ranges: int | None) -> DataFrame:
+    """The points with ``_range``, their place among ranges of falling scores.
 
-    Cut points are approximate quantiles of each group's distinct scores,
-    computed once and inlined, so the ranges are the same wherever the
-    expression is evaluated. Equal scores always share a range.
+    They are written once, so the range numbers stay as they are whoever reads
+    them. A range may hold the end of one group and the start of the next.
     """
-    sizes = points.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()
-    if not sizes:
-        return F.lit(0)
-    largest = max(r["n"] for r in sizes)
-    ranges = min(MAX_RANGES, max(1, math.ceil(largest / rows_per_range)))
-    if ranges == 1:
-        return F.lit(0)
-    if len(sizes) * ranges > MAX_CUTS:
-        raise ValueError("too many groups to cut their score ranges")
-    probs = [i / ranges for i in range(1, ranges)]
-    accuracy = max(10_000, 20 * ranges)
-    cut_rows = (
-        points.groupBy(*by)
-        .agg(F.percentile_approx(score, probs, accuracy).alias("cuts"))
-        .collect()
-    )
-    x = F.col(score).cast("double")
-
-    def cuts_lit(values):
-        return F.array(*[F.lit(float(v)) for v in sorted(set(values))])
-
-    if not by:
-        cuts = cuts_lit(cut_rows[0]["cuts"])
-    else:
-        cuts = F.lit(None).cast("array<double>")
-        for r in cut_rows:
-            match = F.lit(True)
-            for b in by:
-                match = match & F.col(b).eqNullSafe(F.lit(r[b]))
-            cuts = F.when(match, cuts_lit(r["cuts"])).otherwise(cuts)
-    return count_above(cuts, x, ranges)
+    order = [*[F.col(b) for b in by], F.desc(score)]
+    cut = points.repartitionByRange(ranges, *order) if ranges else points.repartitionByRange(*order)
+    return stored(cut.withColumn("_range", F.spark_partition_id()), "score-points")
 
 
 def score_curve(
@@ -157,7 +120,7 @@ def score_curve(
     label: str = LABEL,
     score: str = "margin",
     by: Sequence[str] = (),
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> DataFrame:
     """One point per distinct score per group, highest first.
 
@@ -165,23 +128,19 @@ def score_curve(
     points`` where ``tp`` and ``fp`` count the rows with a score at or above
     this one, ``idx`` is the point's 1-based position, ``pos_total`` and
     ``neg_total`` the group's positives and negatives and ``points`` its
-    number of distinct scores.
+    number of distinct scores. ``ranges`` is the number of tasks that order the
+    scores, by default as many as the session's shuffles have.
     """
-    points = _score_points(df, label, score, by)
-    rng = _range_of_score(points, score, by, rows_per_range)
-    points = points.withColumn("_range", rng)
-
+    points = _ranged_points(_score_points(df, label, score, by), score, by, ranges)
     per_range = points.groupBy(*by, "_range").agg(
         F.sum("pos").alias("_rpos"), F.sum("neg").alias("_rneg"), F.count(F.lit(1)).alias("_rn")
     )
-    # At most MAX_RANGES rows per group, so one task per group is bounded.
-    above = Window.partitionBy(*by).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    # One row for each range of a group, so one task per group is enough.
     whole = Window.partitionBy(*by)
+    above = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*by, "_range"]
     offsets = per_range.select(
-        *by,
-        "_range",
+        *[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)],
         F.coalesce(F.sum("_rpos").over(above), F.lit(0)).alias("_opos"),
         F.coalesce(F.sum("_rneg").over(above), F.lit(0)).alias("_oneg"),
         F.coalesce(F.sum("_rn").over(above), F.lit(0)).alias("_on"),
@@ -189,17 +148,15 @@ def score_curve(
         F.sum("_rneg").over(whole).alias("neg_total"),
         F.sum("_rn").over(whole).alias("points"),
     )
-    # Within one range: a bounded number of distinct scores per task.
-    within = Window.partitionBy(*by, "_range").orderBy(F.desc(score)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    joined = points.join(offsets, [*by, "_range"], "inner")
-    return joined.select(
+    same = [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)]
+    ordered = Window.partitionBy(*keys).orderBy(F.desc(score))
+    within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return points.join(offsets, same, "inner").select(
         *by,
         score,
         "pos",
         "neg",
-        (F.col("_on") + F.row_number().over(Window.partitionBy(*by, "_range").orderBy(F.desc(score)))).alias("idx"),
+        (F.col("_on") + F.row_number().over(ordered)).alias("idx"),
         (F.col("_opos") + F.sum("pos").over(within)).alias("tp"),
         (F.col("_oneg") + F.sum("neg").over(within)).alias("fp"),
         "pos_total",
@@ -208,6 +165,36 @@ def score_curve(
     )
 
 
+def best_thresholds(
+    df: DataFrame,
+    label: str = LABEL,
+    score: str = "margin",
+    by: Sequence[str] = (),
+    ranges: int | None = None,
+) -> DataFrame:
+    """``*by, threshold, TP, FP, TN, FN`` at the score cut with the highest F1-score.
+
+    Rows strictly above the threshold are flagged. Every distinct score is a
+    candidate; the largest wins ties, so a group without positives gets its
+    largest score, which flags nothing.
+    """
+    tp, fp = F.col("tp") - F.col("pos"), F.col("fp") - F.col("neg")
+    # F1 = 2TP / (2TP + FP + FN) = 2TP / (flagged + positives). Equal fractions divide to equal doubles.
+    f1 = F.when(tp == 0, F.lit(0.0)).otherwise(2 * tp / (tp + fp + F.col("pos_total")))
+    cuts = score_curve(df, label, score, by, ranges).select(
+        *by,
+        f1.alias("f1"),
+        F.col(score).alias("threshold"),
+        tp.alias("TP"),
+        fp.alias("FP"),
+        (F.col("neg_total") - fp).alias("TN"),
+        (F.col("pos_total") - tp).alias("FN"),
+    )
+    names = ["f1", "threshold", "TP", "FP", "TN", "FN"]
+    best = cuts.groupBy(*by).agg(F.max(F.struct(*names)).alias("best"))
+    return best.where(F.col("best").isNotNull()).select(*by, *[F.col(f"best.{n}") for n in names[1:]])
+
+
 def _areas(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """ROC and PR areas by trapezoids from ``tp``, ``fp`` and the previous point."""
     tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
@@ -240,7 +227,7 @@ def auc_exact(
     label: str = LABEL,
     score: str = "margin",
     by: Sequence[str] = (),
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> DataFrame:
     """``*by, auc_roc, auc_pr``: exact areas under the ROC and PR curves.
 
@@ -248,7 +235,7 @@ def auc_exact(
     (0, precision of the first point). No positives gives 0.0 for both,
     no negatives 1.0.
     """
-    curve = score_curve(df, label, score, by, rows_per_range)
+    curve = score_curve(df, label, score, by, ranges)
     prev = curve.withColumn("ptp", F.col("tp") - F.col("pos")).withColumn(
         "pfp", F.col("fp") - F.col("neg")
     )
@@ -261,7 +248,7 @@ def auc_binned(
     score: str = "margin",
     by: Sequence[str] = (),
     num_bins: int = 1000,
-    rows_per_range: int = ROWS_PER_RANGE,
+    ranges: int | None = None,
 ) -> DataFrame:
     """``*by, auc_roc, auc_pr`` from a curve thinned to about ``num_bins`` points.
 
@@ -269,7 +256,7 @@ def auc_binned(
     the positives, so a curve keeps its shape however rare they are. With no more
     positives than runs, every score that has any stays a point of its own.
     """
-    curve = score_curve(df, label, score, by, rows_per_range)
+    curve = score_curve(df, label, score, by, ranges)
     before = F.col("tp") - F.col("pos")
     alone = 2 * before + (F.col("pos") > 0).cast("long")
     share = F.floor(before * F.lit(num_bins) / F.greatest("pos_total", F.lit(1)))

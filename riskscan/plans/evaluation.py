@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskscan.functions.exprs import ratio
 from riskscan.functions.schema import LABEL
 from riskscan.operators import evaluation as E
 from riskscan.operators import reports as R
 from riskscan.sources.tables import detector_scores
+from riskscan.sources.workspace import stored
 
 # Detector names of the two methods the comparison charts set side by side.
 KMEANS_MODEL = "kmeans_k9_flag"
@@ -57,6 +59,19 @@ def auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.auc_binned(unique_scores(spark, tables_dir), LABEL, "margin", BY_MODEL, 1000)
 
 
+def tune_score_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each detector's margin threshold with the highest F1-score, and its metrics there."""
+    best = E.best_thresholds(unique_scores(spark, tables_dir), LABEL, "margin", BY_MODEL)
+    tp, fp, fn = F.col("TP"), F.col("FP"), F.col("FN")
+    return best.withColumns(
+        {
+            "Precision": ratio(tp, tp + fp),
+            "Recall": ratio(tp, tp + fn),
+            "F1_Score": ratio(2 * tp, 2 * tp + fp + fn),
+        }
+    )
+
+
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = unique_scores(spark, tables_dir)
     return scores.where(
@@ -66,7 +81,7 @@ def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_detector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``model, metric, value``: eight quality metrics and both exact areas."""
-    scored = _complete(spark, tables_dir)
+    scored = stored(_complete(spark, tables_dir), "complete-scores")
     metrics = E.classification_metrics(E.confusion_counts(scored, LABEL, "prediction", BY_MODEL))
     areas = E.auc_exact(scored, LABEL, "margin", BY_MODEL).withColumnsRenamed(
         {"auc_roc": "AUC_ROC", "auc_pr": "AUC_PR"}
@@ -83,9 +98,9 @@ def labelled_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _method_metrics(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    scores = unique_scores(spark, tables_dir).where(
-        F.col("model").isin(KMEANS_MODEL, SVM_MODEL)
-    )
+    # The filter comes first, so other detectors' rows are never shuffled.
+    chosen = detector_scores(spark, tables_dir).where(F.col("model").isin(KMEANS_MODEL, SVM_MODEL))
+    scores = chosen.dropDuplicates(["score_id"])
     metrics = E.classification_metrics(E.confusion_counts(scores, LABEL, "prediction", BY_MODEL))
     long = E.metrics_table(metrics, E.METRIC_NAMES, BY_MODEL)
     return {
@@ -155,6 +170,20 @@ a AS (SELECT model,
 AUC_ROC_EXACT_SQL = f"{_AREAS} SELECT model, auc_roc FROM a"
 AUC_PR_EXACT_SQL = f"{_AREAS} SELECT model, auc_pr FROM a"
 
+TUNE_SCORE_THRESHOLDS_SQL = f"""WITH {_UNIQUE},
+r AS (SELECT model, margin, Class FROM u WHERE Class IS NOT NULL AND margin IS NOT NULL),
+p AS (SELECT model, margin, count_if(Class = 1) AS pos, count_if(Class = 0) AS neg FROM r GROUP BY model, margin),
+c AS (SELECT model, margin AS threshold,
+             (coalesce(sum(pos) OVER w, 0))::BIGINT AS TP, (coalesce(sum(neg) OVER w, 0))::BIGINT AS FP,
+             (sum(pos) OVER (PARTITION BY model))::BIGINT AS P, (sum(neg) OVER (PARTITION BY model))::BIGINT AS N
+      FROM p WINDOW w AS (PARTITION BY model ORDER BY margin DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+f AS (SELECT model, threshold, TP, FP, N - FP AS TN, P - TP AS FN,
+             CASE WHEN TP + FP = 0 THEN 0.0 ELSE TP / (TP + FP) END AS Precision,
+             CASE WHEN P = 0 THEN 0.0 ELSE TP / P END AS Recall,
+             CASE WHEN TP = 0 THEN 0.0 ELSE 2 * TP / (TP + FP + P) END AS F1_Score
+      FROM c)
+SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY model ORDER BY F1_Score DESC, threshold DESC) = 1"""
+
 LABELLED_CONFUSION_SQL = f"""WITH {_UNIQUE}
 SELECT model,
        CASE WHEN Class = 1 THEN 'Fraud' WHEN Class = 0 THEN 'Normal' END AS Actual,

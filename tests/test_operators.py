@@ -1,14 +1,14 @@
 """Operators on small rows built here, including edge cases and odd rows."""
 
-import bisect
 import math
 import random
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskscan.functions.exprs import count_above, format_fixed, unit_hash
+from riskscan.functions.exprs import format_fixed, unit_hash
 from riskscan.operators import clustering as C
 from riskscan.operators import evaluation as E
 from riskscan.operators import features as FT
@@ -23,12 +23,12 @@ def scores(spark, rows, model="m"):
     return spark.createDataFrame([(model, s, y) for s, y in rows], "model string, margin double, Class int")
 
 
-@pytest.mark.parametrize("rows_per_range", [2_000_000, 2, 3])
-def test_exact_auc_examples(spark, rows_per_range):
-    got = E.auc_exact(scores(spark, AUC_ROWS), score="margin", rows_per_range=rows_per_range).first()
+@pytest.mark.parametrize("ranges", [None, 1, 3, 7])
+def test_exact_auc_examples(spark, ranges):
+    got = E.auc_exact(scores(spark, AUC_ROWS), score="margin", ranges=ranges).first()
     assert got["auc_roc"] == pytest.approx(0.75, abs=1e-12)
     assert got["auc_pr"] == pytest.approx(0.7818452380952381, abs=1e-12)
-    tied_top = E.auc_exact(scores(spark, AUC_ROWS[1:]), rows_per_range=rows_per_range).first()
+    tied_top = E.auc_exact(scores(spark, AUC_ROWS[1:]), ranges=ranges).first()
     assert tied_top["auc_roc"] == pytest.approx(0.6666666666666667, abs=1e-12)
     assert tied_top["auc_pr"] == pytest.approx(0.5277777777777778, abs=1e-12)
 
@@ -98,7 +98,7 @@ def test_ranged_curve_matches_brute_force_per_group(spark):
             y = 1 if rng.random() < 0.2 else 0
             data.append((model, round(rng.gauss(y, 1.0), 1), y))
     df = spark.createDataFrame(data, "model string, margin double, Class int")
-    got = {r["model"]: r for r in E.auc_exact(df, by=("model",), rows_per_range=7).collect()}
+    got = {r["model"]: r for r in E.auc_exact(df, by=("model",), ranges=20).collect()}
     for model in ("a", "b", "c"):
         roc, pr = _brute_auc([(s, y) for m, s, y in data if m == model])
         assert got[model]["auc_roc"] == pytest.approx(roc, rel=1e-12)
@@ -109,13 +109,40 @@ def test_ranged_curve_matches_brute_force_per_group(spark):
         assert binned[model]["auc_pr"] == pytest.approx(got[model]["auc_pr"], rel=0.05)
 
 
-def test_count_above_is_a_binary_search(spark):
-    cuts = [-2.0, -0.5, 0.0, 0.0, 1.5, 3.0]
-    xs = [-3.0, -2.0, -1.0, 0.0, 0.1, 1.5, 2.0, 3.0, 4.0]
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    arr = F.array(*[F.lit(c) for c in cuts])
-    got = [r[0] for r in df.select(count_above(arr, F.col("x"), len(cuts))).collect()]
-    assert got == [len(cuts) - bisect.bisect_right(cuts, x) for x in xs]
+def test_one_group_much_larger_than_the_others_is_cut_into_ranges(spark):
+    rng = random.Random(11)
+    data = [("small", 0.5, 1), ("small", 0.1, 0), (None, 0.2, 0), (None, 0.4, 1), (None, 0.3, 0)]
+    data += [("large", round(rng.gauss(y, 1.0), 3), y) for y in [0, 0, 0, 1] * 1000]
+    df = spark.createDataFrame(data, "model string, margin double, Class int")
+    curve = E.score_curve(df, by=("model",), ranges=16)
+    large = curve.where("model = 'large'").orderBy("idx").collect()
+    assert [r["idx"] for r in large] == list(range(1, len(large) + 1))
+    assert [r["margin"] for r in large] == sorted({s for m, s, _ in data if m == "large"}, reverse=True)
+    got = {r["model"]: r for r in E.auc_exact(df, by=("model",), ranges=16).collect()}
+    for model in ("small", "large", None):
+        roc, pr = _brute_auc([(s, y) for m, s, y in data if m == model])
+        assert got[model]["auc_roc"] == pytest.approx(roc, rel=1e-12)
+        assert got[model]["auc_pr"] == pytest.approx(pr, rel=1e-12)
+
+
+def test_best_threshold_matches_trying_every_score(spark):
+    rng = random.Random(4)
+    data = [("mixed", round(rng.gauss(y, 1.0), 1), y) for y in [0, 0, 1] * 60]
+    data += [("no fraud", 0.2, 0), ("no fraud", 0.9, 0), ("only fraud", 0.2, 1), ("only fraud", 0.9, 1)]
+    df = spark.createDataFrame(data + [("unlabelled", 0.1, None)], "model string, margin double, Class int")
+    got = {r["model"]: tuple(r)[1:] for r in E.best_thresholds(df, by=("model",), ranges=5).collect()}
+
+    def counts(model, cut):
+        pairs = [(y, s > cut) for m, s, y in data if m == model]
+        return [pairs.count(p) for p in ((1, True), (0, True), (0, False), (1, False))]
+
+    def f1(c):
+        return Fraction(2 * c[0], 2 * c[0] + c[1] + c[3]) if c[0] else Fraction(0)
+
+    assert set(got) == {"mixed", "no fraud", "only fraud"}
+    for model in got:
+        cut = max({s for m, s, _ in data if m == model}, key=lambda s: (f1(counts(model, s)), s))
+        assert got[model] == (cut, *counts(model, cut))
 
 
 def _exact_display(x, d):
