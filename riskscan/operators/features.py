@@ -75,20 +75,23 @@ def feature_rows(
     txns: DataFrame,
     features: Sequence[str] = FEATURES,
     label: str | None = LABEL,
-    key: str = KEY,
+    key: str | None = KEY,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Usable transactions, one per key: ``key, label, *extra, *features``.
 
+    Without a key, equal rows all stay.
+
     The filter runs before the de-duplication, so rejected rows are never
     shuffled. With ``label=None`` the label may be missing (used to score
     rows still awaiting a label); the label column is then kept as is.
     """
-    keep = [key] + ([label] if label else []) + [c for c in extra] + list(features)
+    keep = [c for c in (key, label, *extra, *features) if c]
     cond = all_present(features)
     if label is not None:
         cond = F.col(label).isNotNull() & cond
-    return txns.select(*keep).where(cond).dropDuplicates([key])
+    rows = txns.select(*keep).where(cond)
+    return rows.dropDuplicates([key]) if key else rows
 
 
 def feature_quarantine(

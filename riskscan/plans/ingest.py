@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscan.sources import csv_lines as L
+from riskscan.sources.csv import csv_sink
 from riskscan.sources.tables import card_csv_lines
 from riskscan.sources.workspace import run_dir
 
@@ -50,6 +51,18 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> dict[str, str]:
     }
 
 
+def usable_records(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Typed records of headered exports, for the detectors.
+
+    Writes ``lines``: how many lines there were, and how many were not usable,
+    headers and empty lines included.
+    """
+    records = L.labelled_records(lines, L.header_columns(lines))
+    counts = records.agg(F.count(F.lit(1)).alias("lines_read"), F.count_if(~F.col("usable")).alias("not_usable"))
+    csv_sink(counts, f"{out_dir}/lines", files=1)
+    return records.where("usable").drop("usable")
+
+
 def ingest_card_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads raw CSV export lines with the declared schema; returns the typed records."""
     paths = ingest_lines(card_csv_lines(spark, tables_dir), run_dir(spark, "ingest"))

@@ -8,6 +8,7 @@ rows. Only the 30 standard deviations come back to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from riskscan.operators.features import (
     keyed_split,
     scale_features,
 )
+from riskscan.operators.profiling import numeric_columns
 from riskscan.sources.tables import card_txns
 from riskscan.sources.workspace import stored
 
@@ -44,26 +46,53 @@ def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     return Prepared(rows, scale, scale_features(rows, scale))
 
 
-def prepare_split(
-    spark: SparkSession, tables_dir: str, scale_on: str = "all", seed: int = 1
+def feature_names(table: DataFrame, label: str, key: str | None) -> list[str]:
+    """Every numeric column of a table but its label and key."""
+    return [c for c in numeric_columns(table) if c not in (label, key)]
+
+
+def split_vectors(
+    table: DataFrame,
+    label: str = LABEL,
+    features: Sequence[str] | None = None,
+    key: str | None = None,
+    keep: Sequence[str] | None = None,
+    scale_on: str = "all",
+    seed: int = 1,
 ) -> tuple[DataFrame, DataFrame, FeatureScale]:
-    """Scaled train and holdout rows of the keyed 80/20 split.
+    """Scaled train and holdout rows of an 80/20 split of any labelled table.
+
+    ``features`` defaults to :func:`feature_names`, ``keep`` to key, label and
+    features. With a key, repeated keys count once and a hash of the key decides
+    the side; otherwise all rows count and each is drawn on its own. Rows are
+    written with their side, so it stays the same.
 
-    ``scale_on="all"`` learns the scale from every feature row (the
-    default); ``"train"`` learns it from the train rows only, so nothing
-    of the holdout leaks into training.
+    ``scale_on="all"`` learns the scale from every feature row; ``"train"``
+    learns it from the train rows only, so nothing of the holdout leaks in.
     """
-    rows = keyed_split(stored(feature_rows(card_txns(spark, tables_dir)), "feature-rows"), 0.2, seed)
-    if scale_on == "train":
-        scale = fit_scaler(rows.where(F.col("split") == "train"))
+    names = list(features) if features is not None else feature_names(table, label, key)
+    rows = feature_rows(table, names, label, key)
+    keep = [c for c in table.columns if c in rows.columns] if keep is None else keep
+    if key:
+        rows = keyed_split(rows, 0.2, seed, key)
     else:
-        scale = fit_scaler(rows)
-    scaled = scale_features(rows, scale, keep=(KEY, LABEL, "split"))
+        rows = rows.withColumn("split", F.when(F.rand(seed) < 0.2, "test").otherwise("train"))
+    rows = stored(rows, "feature-rows")
+    scale = fit_scaler(rows.where(F.col("split") == "train") if scale_on == "train" else rows, names)
+    scaled = scale_features(rows, scale, keep=(*keep, "split"))
     train = scaled.where(F.col("split") == "train").drop("split")
     test = scaled.where(F.col("split") == "test").drop("split")
     return train, test, scale
 
 
+def prepare_split(
+    spark: SparkSession, tables_dir: str, scale_on: str = "all", seed: int = 1
+) -> tuple[DataFrame, DataFrame, FeatureScale]:
+    """Scaled train and holdout rows of the keyed split of ``card_txns``."""
+    feed = card_txns(spark, tables_dir)
+    return split_vectors(feed, LABEL, FEATURES, KEY, (KEY, LABEL), scale_on, seed)
+
+
 def sql_is_number(col: str) -> str:
     """DuckDB test that a double cell is neither NULL nor NaN.
 

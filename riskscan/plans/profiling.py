@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskscan.functions.schema import FEATURES, NUMERIC_PROFILE_COLUMNS
+from riskscan.functions.schema import FEATURES, LABEL, NUMERIC_PROFILE_COLUMNS
 from riskscan.operators import profiling as P
-from riskscan.sources.tables import card_txns
+from riskscan.sources import csv_lines as L
+from riskscan.sources.csv import csv_sink
+from riskscan.sources.tables import card_csv_lines, card_txns
 from riskscan.sources.workspace import run_dir
 
 
@@ -63,6 +66,27 @@ def profile_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["columns"])
 
 
+def profile_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics, missing and unreadable fields of every column of headered CSV exports.
+
+    Also writes the number of rows and columns, the records per class and the
+    share of fraud among all records.
+    """
+    out_dir = run_dir(spark, "profile-csv")
+    lines = card_csv_lines(spark, tables_dir)
+    columns = L.header_columns(lines)
+    at = columns.index(LABEL)
+    records = L.classify_lines(lines).where(F.col("kind") == L.RECORD)
+    label = F.get(F.split("text", ",", -1), F.lit(at))
+    labels = records.select(F.regexp_replace(label, '"', "").try_cast("int").alias(LABEL))
+    csv_sink(P.class_distribution(labels), f"{out_dir}/class_distribution", files=1)
+    shape = P.class_balance(labels).select(
+        F.col("total").alias("n_rows"), F.lit(len(columns)).alias("n_columns"), "fraud_pct"
+    )
+    csv_sink(shape, f"{out_dir}/shape", files=1)
+    return L.field_profile(lines, columns)
+
+
 # -- Reference SQL (DuckDB) ------------------------------------------------------------
 
 TABLE_SHAPE_SQL = "SELECT count(*)::BIGINT AS n_rows, 34::INT AS n_columns FROM card_txns"

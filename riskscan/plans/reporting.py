@@ -14,9 +14,9 @@ from riskscan.operators import profiling as P
 from riskscan.operators import svm as S
 from riskscan.operators.features import scale_features
 from riskscan.plans.clustering import CLUSTER_PROFILE_SQL, _assigned_stored
-from riskscan.plans.kmeans_detection import kmeans_detector
+from riskscan.plans.kmeans_detection import kmeans_on_feed
 from riskscan.plans.prepare import prepare
-from riskscan.plans.svm_detection import svm_detector
+from riskscan.plans.svm_detection import svm_on_feed
 from riskscan.sources.csv import csv_sink, result_scan
 from riskscan.sources.tables import card_txns, kmeans_centroids, svm_models
 from riskscan.sources.workspace import run_dir
@@ -113,8 +113,8 @@ def fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the long model comparison (metric, method, value, label).
     """
     base = run_dir(spark, "report")
-    kmeans_detector(spark, tables_dir, f"{base}/kmeans")
-    svm_detector(spark, tables_dir, f"{base}/svm")
+    kmeans_on_feed(spark, tables_dir, f"{base}/kmeans")
+    svm_on_feed(spark, tables_dir, f"{base}/svm")
     paths = build_report(spark, f"{base}/kmeans", f"{base}/svm", f"{base}/charts")
     return spark.read.schema("Metric STRING, Method STRING, Value DOUBLE, display STRING").option(
         "header", True
@@ -132,7 +132,7 @@ def csv_sink_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_scan_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the SVM detector, then reloads its stored metrics with their schema."""
     out_dir = run_dir(spark, "result-scan")
-    svm_detector(spark, tables_dir, out_dir)
+    svm_on_feed(spark, tables_dir, out_dir)
     return result_scan(spark, f"{out_dir}/metrics", "metrics")
 
 

@@ -15,6 +15,8 @@ so batch and streaming ingest share the same rules and nothing is inferred:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,67 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def header_columns(lines: DataFrame) -> list[str]:
+    """The column names in the first header line, by file name and line number."""
+    texts = lines.select("file_name", "line_no", trimmed_text(F.col("line")).alias("text"))
+    header = texts.where(F.col("text").startswith(HEADER_PREFIX)).orderBy("file_name", "line_no").first()
+    if header is None:
+        raise ValueError("the export lines have no header")
+    return [name.removeprefix('"').removesuffix('"') for name in header["text"].split(",")]
+
+
+def labelled_records(lines: DataFrame, columns: Sequence[str], label: str = "Class") -> DataFrame:
+    """One row per line: ``usable`` and the typed ``columns``.
+
+    A usable line has one field for each column: 0 or 1 for the label, bare or
+    in double quotes, and a decimal number for every other one.
+    """
+    fields = F.split(trimmed_text(F.col("line")), ",", -1)
+    at = list(columns).index(label)
+    numbers = F.filter(fields, lambda f, i: i != at)
+    usable = (
+        (F.size(fields) == len(columns))
+        & F.forall(numbers, lambda f: f.rlike(DECIMAL_PATTERN))
+        & _label_text(F.get(fields, F.lit(at))).isin("0", "1")
+    )
+    typed = [
+        _label_text(F.get("fields", F.lit(i))).try_cast("int").alias(c)
+        if i == at
+        else F.get("fields", F.lit(i)).try_cast("double").alias(c)
+        for i, c in enumerate(columns)
+    ]
+    return lines.select(F.coalesce(usable, F.lit(False)).alias("usable"), fields.alias("fields")).select("usable", *typed)
+
+
+def field_profile(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column, n, mean, stddev, min, max, null_count, invalid_count`` of the records' fields.
+
+    ``n`` counts decimal numbers and NaN, ``null_count`` empty or absent fields
+    and ``invalid_count`` all others. Surplus fields are ignored. The fields are
+    combined by column before the shuffle.
+    """
+    records = classify_lines(lines).where(F.col("kind") == RECORD)
+    names = F.array(*[F.lit(c) for c in columns])
+    fields = F.slice(F.split("text", ",", -1), 1, len(columns))
+    pairs = records.select(F.inline(F.arrays_zip(names.alias("column"), fields.alias("field"))))
+    field = F.coalesce(_label_text(F.col("field")), F.lit(""))
+    readable = field.rlike(DECIMAL_PATTERN) | (field == "NaN")
+    value = F.when(readable, field.try_cast("double"))
+    return (
+        pairs.select("column", value.alias("value"), (field == "").alias("empty"))
+        .groupBy("column")
+        .agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min"),
+            F.max("value").alias("max"),
+            F.count_if("empty").alias("null_count"),
+            F.count_if(F.col("value").isNull() & ~F.col("empty")).alias("invalid_count"),
+        )
+    )
+
+
 def _number(field: Column) -> Column:
     return F.when(field == "", F.lit(None).cast("double")).otherwise(field.try_cast("double"))
 
