@@ -22,6 +22,7 @@ from riskscan.functions.schema import FEATURES, KEY, LABEL, NON_FEATURES
 LABEL_MISSING = "label_missing"
 FEATURE_NULL = "feature_null"
 FEATURE_NAN = "feature_nan"
+REASONS = [LABEL_MISSING, FEATURE_NULL, FEATURE_NAN]
 
 
 def select_features(
@@ -94,15 +95,17 @@ def feature_rows(
     return rows.dropDuplicates([key]) if key else rows
 
 
+def missing_features(features: Sequence[str] = FEATURES) -> Column:
+    """The names of the features that hold no number, as an array."""
+    return F.array_compact(F.array(*[F.when(~present(c), F.lit(c)) for c in features]))
+
+
 def feature_quarantine(
     txns: DataFrame, features: Sequence[str] = FEATURES, key: str = KEY
 ) -> DataFrame:
     """Keys whose features are not all numbers: ``key, missing`` (names)."""
-    missing = F.filter(
-        F.array(*[F.when(~present(c), F.lit(c)) for c in features]), lambda x: x.isNotNull()
-    )
     return (
-        txns.select(key, missing.alias("missing"))
+        txns.select(key, missing_features(features).alias("missing"))
         .where(F.size("missing") > 0)
         .dropDuplicates([key])
     )

@@ -15,57 +15,40 @@ from riskscan.sources.workspace import run_dir
 def validate_feed(txns: DataFrame, out_dir: str) -> dict[str, str]:
     """Checks the raw feed and writes the clean and set-aside rows.
 
-    One shuffle by key collapses resent copies (map-side counts first);
-    the checked rows are written once, split by status, and every later
-    table reads that written copy, so the feed is scanned only once.
-    Outputs: ``clean`` (usable rows, one per key), ``quarantine`` (the
-    first row of each rejected key with its reason), ``report`` (keys per
-    reason and removed copies) and ``checked`` (key, copies, reason).
+    One shuffle by key collapses resent copies, which are counted before it.
+    The checked rows are written once, to ``checked``, with their ``copies`` and
+    ``reason``; its partitions ``status=clean`` and ``status=quarantine`` hold
+    the usable rows and the others. ``report`` has the keys and the removed copies
+    for each reason. Returns the folders of both tables.
     """
-    reason = FT.rejection_reason()
+    # As a number, the reason can be aggregated by hash, like the numeric columns.
+    reasons = F.array(*[F.lit(r) for r in FT.REASONS])
+    number = F.coalesce(F.array_position(reasons, FT.rejection_reason()), F.lit(0))
+    others = [c for c in txns.columns if c != KEY]
     checked = (
-        txns.withColumn("reason", reason)
+        txns.withColumn("_reason", number)
         .groupBy(KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first(F.struct(*[c for c in txns.columns if c != KEY], "reason")).alias("row"),
-        )
-        .select(KEY, "copies", "row.*")
+        .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in (*others, "_reason")])
+        .withColumn("reason", F.get(reasons, F.col("_reason") - 1))
+        .withColumn("status", F.when(F.col("_reason") == 0, "clean").otherwise("quarantine"))
+        .select(*txns.columns, "copies", "reason", "status")
     )
-    checked_path = f"{out_dir}/checked"
-    (
-        checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        .write.mode("overwrite")
-        .partitionBy("status")
-        .parquet(checked_path)
+    paths = {name: f"{out_dir}/{name}" for name in ("checked", "report")}
+    checked.write.mode("overwrite").partitionBy("status").parquet(paths["checked"])
+    report = (
+        txns.sparkSession.read.parquet(paths["checked"])
+        .groupBy(F.coalesce("reason", F.lit("usable")).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("keys"), (F.sum("copies") - F.count(F.lit(1))).alias("removed_copies"))
     )
-    spark = txns.sparkSession
-    stored = spark.read.parquet(checked_path)
-    cols = list(txns.columns)
-    stored.where(F.col("status") == "clean").select(*cols).write.mode("overwrite").parquet(
-        f"{out_dir}/clean"
-    )
-    stored.where(F.col("status") == "quarantine").select(*cols, "reason", "copies").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/quarantine")
-    report = stored.groupBy(F.coalesce("reason", F.lit("usable")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("keys"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("removed_copies"),
-    )
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report")
-    return {
-        "checked": checked_path,
-        "clean": f"{out_dir}/clean",
-        "quarantine": f"{out_dir}/quarantine",
-        "report": f"{out_dir}/report",
-    }
+    report.coalesce(1).write.mode("overwrite").parquet(paths["report"])
+    return paths
 
 
 def validate_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collapses resent rows and sets aside unlabelled or incomplete ones.
 
     Returns ``txn_id, copies, reason`` (NULL reason = usable) read back
-    from the written check, after writing the clean and quarantine tables.
+    from the written check.
     """
     paths = validate_feed(card_txns(spark, tables_dir), run_dir(spark, "validate"))
     return spark.read.parquet(paths["checked"]).select(KEY, "copies", "reason")

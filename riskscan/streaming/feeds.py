@@ -11,8 +11,8 @@ instead of adding to it. Running totals are kept in streaming state and
 the whole (small) result is rewritten after each batch.
 
 Copies of a key are dropped with streaming de-duplication, whose state
-grows with the number of distinct keys; on a cluster, run it with the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+grows with the number of distinct keys, so the jobs keep it in RocksDB, on
+disk. Rows are scored first: only key, label and result are shuffled.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from riskscan.functions.schema import (
 from riskscan.operators import clustering as C
 from riskscan.operators import evaluation as E
 from riskscan.operators import svm as S
-from riskscan.operators.features import FeatureScale, scale_features
+from riskscan.operators.features import FeatureScale, missing_features, rejection_reason, scale_features
 from riskscan.sources import csv_lines as L
 
 
@@ -48,10 +48,21 @@ def read_stream(
     return reader.parquet(source)
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str, once: bool):
     q = writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="10 seconds")
-    query = q.start()
+    # A query keeps the settings that it starts with, so the session gets its own back.
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        query = q.start()
+    finally:
+        conf.set(STATE_STORE_CONF, before)
     if once:
         query.awaitTermination()
     return query
@@ -99,19 +110,19 @@ def score_feed(
     """Scores arriving transactions with a linear model and flags fraud.
 
     Writes ``scored`` (``txn_id, Class, margin, predicted_fraud``, one row
-    per key) and ``set_aside`` (keys with a missing feature).
+    per key) and ``set_aside`` (``txn_id, Class, missing``: keys with a missing
+    feature, and which).
     """
     feed = read_stream(spark, source, CARD_TXNS_DDL, max_files_per_trigger)
-    unique = feed.dropDuplicates([KEY])
+    feed = feed.withColumn("missing", missing_features())
+    results = S.score_svm(scale_features(feed, scale, keep=(KEY, LABEL, "missing")), model)
+    unique = results.drop("scaled").dropDuplicates([KEY])
 
     def scored(batch: DataFrame) -> DataFrame:
-        rows = batch.where(_usable_features())
-        return S.score_svm(scale_features(rows, scale), model).select(
-            KEY, LABEL, "margin", "predicted_fraud"
-        )
+        return batch.where(F.size("missing") == 0).drop("missing")
 
     def set_aside(batch: DataFrame) -> DataFrame:
-        return batch.where(~_usable_features())
+        return batch.where(F.size("missing") > 0).select(KEY, LABEL, "missing")
 
     writer = unique.writeStream.foreachBatch(
         _batch_writer({"scored": scored, "set_aside": set_aside}, out_dir)
@@ -135,20 +146,11 @@ def flag_feed(
     ``flagged`` (``txn_id, Class, cluster, predicted_fraud``, one per key).
     """
     feed = read_stream(spark, source, CARD_TXNS_DDL, max_files_per_trigger)
-    unique = feed.dropDuplicates([KEY])
     hot = [int(c) for c in high_risk]
-
-    def flagged(batch: DataFrame) -> DataFrame:
-        rows = scale_features(batch.where(_usable_features()), scale)
-        assigned = C.assign_clusters(rows, centers)
-        return assigned.select(
-            KEY,
-            LABEL,
-            "cluster",
-            F.when(F.col("cluster").isin(hot), F.lit(1)).otherwise(F.lit(0)).alias("predicted_fraud"),
-        )
-
-    writer = unique.writeStream.foreachBatch(_batch_writer({"flagged": flagged}, out_dir))
+    assigned = C.assign_clusters(scale_features(feed.where(_usable_features()), scale), centers)
+    flag = F.when(F.col("cluster").isin(hot), F.lit(1)).otherwise(F.lit(0))
+    unique = assigned.select(KEY, LABEL, "cluster", flag.alias("predicted_fraud")).dropDuplicates([KEY])
+    writer = unique.writeStream.foreachBatch(_batch_writer({"flagged": lambda b: b}, out_dir))
     return _run(writer, f"{out_dir}/_checkpoint", once)
 
 
@@ -163,9 +165,9 @@ def cluster_profile_feed(
 ):
     """Keeps a running per-cluster fraud profile of the feed in ``profile``."""
     feed = read_stream(spark, source, CARD_TXNS_DDL, max_files_per_trigger)
-    rows = feed.dropDuplicates([KEY]).where(F.col(LABEL).isNotNull() & _usable_features())
-    assigned = C.assign_clusters(scale_features(rows, scale), centers)
-    counts = C.cluster_class_pivot(assigned)
+    rows = feed.where(F.col(LABEL).isNotNull() & _usable_features())
+    assigned = C.assign_clusters(scale_features(rows, scale), centers).select(KEY, LABEL, "cluster")
+    counts = C.cluster_class_pivot(assigned.dropDuplicates([KEY]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("total", F.col("normal") + F.col("fraud")).withColumn(
@@ -202,6 +204,45 @@ def class_balance_feed(
     return _run(writer, f"{out_dir}/_checkpoint", once)
 
 
+def validate_rows_feed(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Parts arriving transactions into usable ones and others, and counts their copies.
+
+    Two queries share the source. One appends each key's first row to ``clean``
+    or, with its reason, to ``quarantine``. The other appends the new count of
+    every key that a batch brings to ``counts``; :func:`validated_rows` reads the
+    latest ones.
+    """
+    feed = read_stream(spark, source, CARD_TXNS_DDL, max_files_per_trigger).withColumn("reason", rejection_reason())
+    outputs = {
+        "clean": lambda b: b.where(F.col("reason").isNull()).drop("reason"),
+        "quarantine": lambda b: b.where(F.col("reason").isNotNull()),
+    }
+    q1 = _run(
+        feed.dropDuplicates([KEY]).writeStream.foreachBatch(_batch_writer(outputs, out_dir)),
+        f"{out_dir}/_checkpoint_rows",
+        once,
+    )
+    counts = feed.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason"))
+    q2 = _run(
+        counts.writeStream.outputMode("update").foreachBatch(_batch_writer({"counts": lambda b: b}, out_dir)),
+        f"{out_dir}/_checkpoint_counts",
+        once,
+    )
+    return q1, q2
+
+
+def validated_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``txn_id, copies, reason`` so far (NULL reason = usable)."""
+    counts = read_batches(spark, f"{out_dir}/counts")
+    return counts.groupBy(KEY).agg(F.max("copies").alias("copies"), F.max("reason").alias("reason"))
+
+
 # -- Detector scores -------------------------------------------------------------------
 
 
@@ -239,16 +280,16 @@ def ingest_lines_feed(
     Two queries share the source. One appends invalid lines with their
     reason to ``quarantine``. The other keeps, per distinct valid text,
     the smallest ``(file_name, line_no)`` seen so far and appends each
-    improvement to ``candidates``; :func:`ingested_records` reads the
-    final rows. Lines may arrive in any order and any number of batches.
+    improvement, typed, to ``arrivals``; :func:`ingested_records` compacts
+    them. Lines may arrive in any order and any number of batches.
     """
     lines = L.classify_lines(read_stream(spark, source, CSV_LINES_DDL, max_files_per_trigger))
     bad = lines.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     valid = lines.where((F.col("kind") == L.RECORD) & F.col("reason").isNull())
     firsts = valid.groupBy("text").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
 
-    def candidates(batch: DataFrame) -> DataFrame:
-        return batch.select("_first.file_name", "_first.line_no", "text")
+    def arrivals(batch: DataFrame) -> DataFrame:
+        return L.parse_records(batch.select("_first.file_name", "_first.line_no", "text", F.sha2("text", 256).alias("text_id")))
 
     q1 = _run(
         bad.writeStream.foreachBatch(_batch_writer({"quarantine": lambda b: b}, out_dir)),
@@ -257,7 +298,7 @@ def ingest_lines_feed(
     )
     q2 = _run(
         firsts.writeStream.outputMode("update").foreachBatch(
-            _batch_writer({"candidates": candidates}, out_dir)
+            _batch_writer({"arrivals": arrivals}, out_dir)
         ),
         f"{out_dir}/_checkpoint_records",
         once,
@@ -266,6 +307,11 @@ def ingest_lines_feed(
 
 
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed records so far: each distinct text at its smallest line."""
-    cands = read_batches(spark, f"{out_dir}/candidates")
-    return L.parse_records(L.first_occurrences(cands)).select(*L.RECORD_COLUMNS)
+    """Writes ``records``, the typed records so far, and returns them.
+
+    Each distinct text stands at its smallest line; earlier ``records`` are replaced.
+    """
+    arrivals = read_batches(spark, f"{out_dir}/arrivals")
+    first = arrivals.groupBy("text_id").agg(F.min(F.struct(*L.RECORD_COLUMNS)).alias("first"))
+    first.select("first.*").write.mode("overwrite").parquet(f"{out_dir}/records")
+    return spark.read.parquet(f"{out_dir}/records")

@@ -65,6 +65,13 @@ def stream_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/balance")
 
 
+def stream_validate_card_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks the feed as a stream: copies of every key and why it is set aside."""
+    out = run_dir(spark, "stream-validate")
+    feeds.validate_rows_feed(spark, table_stream_path(tables_dir, "card_txns"), out)
+    return feeds.validated_rows(spark, out)
+
+
 def stream_confusion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running confusion counts and metrics of every detector in the score table."""
     out = run_dir(spark, "stream-metrics")

@@ -2,7 +2,8 @@
 
 from conftest import data_dir, rows_of
 from riskscan.operators import evaluation as E
-from riskscan.plans import clustering, evaluation, kmeans_detection, reporting, svm_detection
+from riskscan.plans import clustering, evaluation, features, kmeans_detection, reporting, svm_detection
+from riskscan.sources.tables import card_txns
 from riskscan.streaming import runs
 
 SCALE = "odd"
@@ -46,3 +47,24 @@ def test_streamed_scores_match_batch_scores(spark):
     min_id = min(r["model_id"] for r in first.select("model_id").distinct().collect())
     batch = first.where(f"model_id = {min_id}").select("txn_id", "Class", "margin", "predicted_fraud")
     assert rows_of(streamed.collect()) == rows_of(batch.collect())
+
+
+def test_validation_replaces_and_parts_its_tables(spark, tmp_path):
+    feed = card_txns(spark, data_dir(SCALE))
+    for _ in range(2):
+        paths = features.validate_feed(feed, str(tmp_path))
+    checked = spark.read.parquet(paths["checked"])
+    assert checked.count() == feed.select("txn_id").distinct().count()
+    assert checked.where("(status = 'clean') != (reason IS NULL)").count() == 0
+    clean = checked.where("status = 'clean'").select(feed.columns)
+    assert rows_of(clean.collect()) == rows_of(feed.distinct().join(clean.select("txn_id"), "txn_id", "left_semi").select(feed.columns).collect())
+    report = spark.read.parquet(paths["report"]).agg({"keys": "sum", "removed_copies": "sum"}).first()
+    assert sum(report) == feed.count()
+
+
+def test_unlabelled_rows_are_scored_like_the_stream_scores_them(spark):
+    d = data_dir(SCALE)
+    waiting = reporting.score_unlabelled_txns(spark, d).select("txn_id", "svm_margin", "svm_flag")
+    streamed = runs.stream_score_svm_fixed(spark, d).where("Class IS NULL").select("txn_id", "margin", "predicted_fraud")
+    assert waiting.count() > 0
+    assert rows_of(waiting.collect()) == rows_of(streamed.collect())

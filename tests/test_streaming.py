@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir, rows_of
-from riskscan.plans import clustering, evaluation, ingest, profiling
+from riskscan.plans import clustering, evaluation, features, ingest, profiling
 from riskscan.streaming import feeds
 from riskscan.streaming.runs import stored_high_risk
 
@@ -87,3 +87,19 @@ def test_csv_ingest_in_reverse_order_keeps_first_lines(spark):
     got = feeds.ingested_records(spark, out)
     want = ingest.ingest_card_csv(spark, data_dir("sf0.1"))
     assert rows_of(got.collect()) == rows_of(want.collect())
+    assert rows_of(spark.read.parquet(f"{out}/records").collect()) == rows_of(want.collect())
+
+
+def test_validation_counts_copies_across_a_stop(spark):
+    _, files = _split_into_files("card_txns", "odd", 3, reverse=True)
+    landing, land = _land(files)
+    out = tempfile.mkdtemp(prefix="riskscan-out-")
+    land(files[:1])
+    feeds.validate_rows_feed(spark, landing, out)
+    land(files[1:])
+    feeds.validate_rows_feed(spark, landing, out, max_files_per_trigger=1)
+    want = features.validate_card_txns(spark, data_dir("odd"))
+    assert rows_of(feeds.validated_rows(spark, out).collect()) == rows_of(want.collect())
+    parts = {name: feeds.read_batches(spark, f"{out}/{name}") for name in ("clean", "quarantine")}
+    for name, usable in (("clean", "reason IS NULL"), ("quarantine", "reason IS NOT NULL")):
+        assert rows_of(parts[name].select("txn_id").collect()) == rows_of(want.where(usable).select("txn_id").collect())
