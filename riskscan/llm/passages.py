@@ -68,16 +68,38 @@ def _candidates(found: Words, bitmap: np.ndarray, window: int, anchor: int) -> t
     return at, ngrams(found.hashes, window)[at] if len(at) else grams[:0]
 
 
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray) -> bytes:
+    """``text`` without the words that are not ``kept``, white space between the others as it was.
+
+    Of the white space before and after a cut, that with more line breaks stays,
+    so paragraphs remain apart; if equal, that after it, which indents the next word.
+    """
+    if not kept.any():
+        return b""
+    parts, done = [], 0
+    cuts = np.flatnonzero(np.diff(np.concatenate([[True], kept, [True]]))).reshape(-1, 2)
+    for first, after in cuts.tolist():
+        if first == 0:
+            start, end = starts[0], starts[after]
+        elif after == len(kept):
+            start, end = ends[first - 1], ends[-1]
+        elif text.count(b"\n", ends[first - 1], starts[first]) > text.count(b"\n", ends[after - 1], starts[after]):
+            start, end = starts[first], starts[after]
+        else:
+            start, end = ends[first - 1], ends[after - 1]
+        parts.append(text[done:start])
+        done = end
+    return b"".join([*parts, text[done:]])
+
+
 def _keep(block: Block, found: Words, kept: np.ndarray) -> list[bytes]:
-    """Each row's kept words, joined by single spaces."""
-    starts, sizes = found.starts[kept], (found.ends - found.starts)[kept] + 1
-    to = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.append(block.data, np.uint8(32))
-    text = data[np.repeat(starts - to[:-1], sizes) + np.arange(to[-1])]
-    text[to[1:] - 1] = 32
-    text = text.tobytes()
-    rows = to[np.concatenate([[0], np.cumsum(kept)])[found.first]]
-    return [text[a : b - 1] if b > a else b"" for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
+    """Each row's text without the words that go; rows that lose none are unchanged."""
+    data, at = block.data.tobytes(), block.offsets.tolist()
+    texts = [data[a:b] for a, b in zip(at[:-1], at[1:])]
+    for row in np.unique(np.searchsorted(found.first, np.flatnonzero(~kept), "right") - 1).tolist():
+        own = slice(found.first[row], found.first[row + 1])
+        texts[row] = _without(texts[row], found.starts[own] - at[row], found.ends[own] - at[row], kept[own])
+    return texts
 
 
 def remove_repeated_passages(
@@ -85,8 +107,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed``.
 
-    Words of a text that loses any are joined by single spaces; so are those of
-    texts that lose none, which makes the result independent of line breaks.
+    Texts without a repeat are unchanged; the others keep the white space between
+    the words that stay. A text that loses all its words becomes empty.
     Columns named ``n_words`` or ``n_removed`` in the input are replaced.
     """
 

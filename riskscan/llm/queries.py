@@ -119,6 +119,10 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every text repeats earlier passages, and a digest of what is left."""
+    """How much of every text repeats earlier passages, and a digest of the words that are left.
+
+    For the digest, words are joined by single spaces, so it is independent of line breaks.
+    """
     kept = passages.remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    left = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]++", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))

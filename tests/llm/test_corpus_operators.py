@@ -121,10 +121,29 @@ def test_repeated_passages_go_but_for_the_first(docs, texts):
     expected = _without_repeats(texts)
     found = passages.remove_repeated_passages(docs, sketch_bits=20)
     assert found.columns == [*docs.columns, "n_words", "n_removed"]
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text or "") for r in found.collect()} == expected
+    rows = found.collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, " ".join(SPACE.findall(r.text or ""))) for r in rows} == expected
+    assert all((r.text or "") == texts[r.doc_id] for r in rows if not r.n_removed)
     assert sum(removed for _, removed, _ in expected.values()) > 1000
 
 
+def test_cut_texts_keep_their_white_space(spark, tmp_path):
+    passage = " ".join(f"w{k}" for k in range(25))
+    texts = {
+        1: f"Title\n\n\t{passage}\n",
+        2: f"  One\ttwo\n\n{passage} three\n    four  five\n",
+        3: f"{passage}\n\nSix\n\n    {passage}\n    seven\n\n{passage}",
+        4: passage,
+        5: "\ta\n\n  b  c\r\n",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.remove_repeated_passages(docs, sketch_bits=20).collect()}
+    assert found == {1: texts[1], 2: "  One\ttwo\n\nthree\n    four  five\n", 3: "Six\n\n    seven", 4: "", 5: texts[5]}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digests = {r.doc_id: r.kept_sha256 for r in queries.cut_repeated_passages(spark, str(tmp_path)).collect()}
+    assert digests == {k: hashlib.sha256(" ".join(text.split()).encode()).hexdigest() for k, text in found.items()}
+
+
 def _similar(texts):
     sets = {}
     for doc_id, text in texts.items():
