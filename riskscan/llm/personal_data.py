@@ -1,22 +1,26 @@
-"""Personal data in texts: fixed forms, and identifiers learned from their labels.
+"""Personal data in texts: fixed forms, and identifiers learned from the words around them.
 
 E-mail and IP addresses, payment cards and phone numbers have forms of their own
-(``BASE``). Other identifiers are recognised by what stands before them. These
+(``BASE``). Other identifiers are recognised by what stands around them. These
 *labels* are learned from the corpus itself:
 
-1. Values after a label, such as ``token = "…"``, are listed with it. Values that
-   hold data of a fixed form, or long keys of hexadecimal digits, are the seeds.
+1. Data of a fixed form, and everything else that is written like an identifier or
+   a number, is listed with its labels: a word with a mark before it, such as
+   ``phone:`` or ``token =``, or else the two words before it; and the two after it.
+   Data of a fixed form and long keys of hexadecimal digits are the seeds.
 2. Spark scores the graph of labels and values in turns: a label is as good as
    the mean score of its values, and a value as good as its labels together.
 3. Labels that score at least ``CONFIDENCE`` with ``SUPPORT`` values or more mark
-   every value after them, whatever it looks like, as an ``identifier``.
+   every value beside them as an ``identifier``.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -37,16 +41,18 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_VALUE = re.compile(r"""[:=#][ \t]{0,2}["'(]?([A-Za-z0-9][A-Za-z0-9_+/.-]{5,})""")
-_LABEL = re.compile(r"""([^\W\d_]{2,24})[ \t"']{0,2}$""")
+#: Groups of digits as in phone and card numbers, or one word with a digit or "@" in it.
+_VALUE = re.compile(
+    r"(?<![\w+/.@-])(?:([+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9])++)(?![\w@/+-]|:[0-9])"
+    r"|[_+/.@-]*+((?=[A-Za-z_+/.-]*+[0-9@])[A-Za-z0-9](?:[A-Za-z0-9_+/@-]|\.(?=[A-Za-z0-9_+/@-]))++))"
+)
+_LEAST = 6
+_MARKED = re.compile(r"""([^\W\d_]{2,24})[ \t"']{0,2}([:=#])[ \t]{0,2}["'(]?\Z""")
+_BEFORE = re.compile(r"""(?:([^\W\d_]{1,24})[ \t]{1,2})?([^\W\d_]{1,24})[ \t]{1,2}["'(]?\Z""")
+_AFTER = re.compile(r"""["')]?[ \t]{1,2}([^\W\d_]{1,24})(?:[ \t]{1,2}([^\W\d_]{1,24}))?""")
 _KEY = re.compile(r"(?=.*[0-9])(?=.*[a-fA-F])[0-9a-fA-F]{32,}")
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_CANDIDATE = pa.struct([("label", pa.string()), ("value", pa.int64()), ("seed", pa.bool_()), ("start", pa.int32()), ("end", pa.int32())])
-_SCHEMA = (
-    "doc_id long, base array<struct<kind:string,start:int,end:int>>, "
-    "labelled array<struct<label:string,value:long,seed:boolean,start:int,end:int>>"
-)
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 Span = tuple[str, int, int]
 
@@ -87,29 +93,45 @@ def fixed_forms(text: str) -> list[Span]:
     return found
 
 
-def labelled_values(text: str, base: list[Span]) -> list[tuple[str, int, bool, int, int]]:
-    """Values after a label: label, hash of the value, whether it is a seed, start, end."""
-    found = []
+def _labels(text: str, start: int, end: int) -> Iterator[str]:
+    """What stands before and after a value, in lower case; ``_`` is the value's place."""
+    if marked := _MARKED.search(text, max(0, start - 32), start):
+        yield f"{marked[1]}{marked[2]}_".lower()
+    elif before := _BEFORE.search(text, max(0, start - 53), start):
+        yield " ".join([*filter(None, before.groups()), "_"]).lower()
+    if after := _AFTER.match(text, end):
+        yield " ".join(["_", *filter(None, after.groups())]).lower()
+
+
+def labelled_values(text: str, base: list[Span]) -> Iterator[tuple[str, bool, int, int]]:
+    """Values with each of their labels: label, whether the value is a seed, start, end.
+
+    They are the spans in ``base``, and other values that don't overlap any of these.
+    """
+    for _, start, end in base:
+        for label in _labels(text, start, end):
+            yield label, True, start, end
+    taken = sorted((start, end) for _, start, end in base)
+    reach = list(accumulate((end for _, end in taken), max))
     for m in _VALUE.finditer(text):
-        start, end = m.span(1)
-        label = _LABEL.search(text, max(0, m.start() - 27), m.start())
-        if label and _DIGIT.search(text, start, end):
-            known = any(a < end and start < b for _, a, b in base)
-            value = int.from_bytes(blake2b(m[1].encode(), digest_size=8).digest(), "little", signed=True)
-            found.append((label[1].lower() + text[m.start()], value, known or bool(_KEY.fullmatch(m[1])), start, end))
-    return found
+        start, end = m.span(m.lastindex)
+        before = bisect_left(taken, (end,))
+        if end - start >= _LEAST and not (before and reach[before - 1] > start):
+            seed = bool(_KEY.fullmatch(text, start, end))
+            for label in _labels(text, start, end):
+                yield label, seed, start, end
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [text or "" for text in batch.column(1).to_pylist()]
-        base = [fixed_forms(text) for text in texts]
-        labelled = [labelled_values(text, spans) for text, spans in zip(texts, base)]
-        columns = [batch.column(0)]
-        for rows, kind in ((base, _SPAN), (labelled, _CANDIDATE)):
-            names = [field.name for field in kind]
-            columns.append(pa.array([[dict(zip(names, item)) for item in row] for row in rows], pa.list_(kind)))
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "base", "labelled"])
+        labels, values, seeds = [], [], []
+        for text in batch.column(0).to_pylist():
+            for label, seed, start, end in labelled_values(text, fixed_forms(text)):
+                labels.append(label)
+                values.append(int.from_bytes(blake2b(text[start:end].encode(), digest_size=8).digest(), "little", signed=True))
+                seeds.append(seed)
+        columns = [pa.array(labels, pa.string()), pa.array(values, pa.int64()), pa.array(seeds, pa.bool_())]
+        yield pa.RecordBatch.from_arrays(columns, ["label", "value", "seed"])
 
 
 def trusted_labels(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -126,24 +148,37 @@ def trusted_labels(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return labels.where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)).select("label")
 
 
+def learn_labels(docs: DataFrame) -> frozenset[str]:
+    """The labels that mark identifiers in the texts of ``docs``."""
+    found = docs.where("text is not null").select("text").mapInArrow(_edges, "label string, value long, seed boolean")
+    edges = stored(found.groupBy("label", "value").agg(F.max("seed").alias("seed")), "labels")
+    return frozenset(row.label for row in trusted_labels(edges).toLocalIterator())
+
+
+def personal_data_in(text: str, labels: frozenset[str]) -> list[Span]:
+    """Data of fixed forms, then identifiers beside one of ``labels``."""
+    base = fixed_forms(text)
+    known = {(start, end) for _, start, end in base}
+    learned = {(start, end) for label, _, start, end in labelled_values(text, base) if label in labels} if labels else set()
+    return base + [(FOUND, *place) for place in sorted(learned - known)]
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: all personal data of each text, kind by kind, then by place.
 
     Places count characters; ends are exclusive. Learned identifiers never overlap
-    data of a fixed form. A NULL or empty text has none. Rows with a NULL ``doc_id``
-    get data of the fixed forms only.
+    data of a fixed form. A NULL or empty text has none.
     """
-    mentions = stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(_scan, _SCHEMA), "personal-data")
-    labelled = mentions.select("doc_id", F.explode("labelled").alias("one")).select("doc_id", "one.*")
-    edges = labelled.groupBy("label", "value").agg(F.max("seed").alias("seed"))
-    overlaps = F.exists("base", lambda span: (span["start"] < F.col("one.end")) & (F.col("one.start") < span["end"]))
-    free = mentions.select("doc_id", "base", F.explode("labelled").alias("one")).where(~overlaps).select("doc_id", "one.*")
-    learned = (
-        free.join(trusted_labels(edges), "label")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct(F.lit(FOUND).alias("kind"), "start", "end"))).alias("learned"))
-    )
-    return mentions.join(learned, "doc_id", "left").select("doc_id", F.concat("base", F.coalesce("learned", F.array())).alias("spans"))
+    labels = learn_labels(docs)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [personal_data_in(text or "", labels) for text in batch.column(1).to_pylist()]
+            spans = [[dict(zip(("kind", "start", "end"), span)) for span in row] for row in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["doc_id", "spans"])
+
+    schema = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(find, schema)
 
 
 def of_kind(spans: Column, *kinds: str) -> Column:

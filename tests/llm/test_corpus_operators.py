@@ -240,6 +240,28 @@ def test_identifiers_are_learned_from_their_labels(spark):
     assert hidden[50] == "token = '[IDENTIFIER]' at [EMAIL]" and hidden[52] is None
 
 
+def test_data_of_fixed_forms_teaches_its_labels(spark):
+    # Made up for the test: no such person, card or phone exists.
+    cards = ["4539 1488 0343 6467", "4111 1111 1111 1111", "5500 0000 0000 0004", "4012 8888 8888 1881", "5105 1051 0510 5100", "4222 2222 2222 2"]
+    texts = [f"Phone: +1 (017) 555-77{k}3 x" for k in range(6)] + [f"Card no = {card}." for card in cards]
+    texts += [f"E-mail: {name}@mail.example.com" for name in ("ann", "bo", "cy", "dee", "eve", "flo")]
+    texts += [f"so please call +1 (017) 555-66{k}3" for k in range(6)] + [f"+1 (017) 555-55{k}3 is mine" for k in range(6)]
+    private = {
+        "Phone: 017 555-7713": "017 555-7713",
+        "Card no = 4539 1488 0343 6460, old": "4539 1488 0343 6460",
+        "E-mail: gus@intranet": "gus@intranet",
+        "Or please call (017) 555 7719.": "(017) 555 7719",
+        "So 017-555-7714 is mine": "017-555-7714",
+    }
+    plain = ["Chapter: 017 555-7713", "Phone: none known", "we counted 1234567 of them", "E-mail: later"]
+    rows = list(enumerate([*texts, *private, *plain]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {rows[r.doc_id][1]: [(s.kind, rows[r.doc_id][1][s.start : s.end]) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert {text: found[text] for text in private} == {text: [("identifier", value)] for text, value in private.items()}
+    assert all(found[text] == [] for text in plain)
+    assert all(len(found[text]) == 1 and found[text][0][0] != "identifier" for text in texts)
+
+
 def test_licences_are_found_in_other_spellings(spark):
     mit = licences.KNOWN[0][1]
     docs = spark.createDataFrame(
