@@ -193,24 +193,24 @@ def printed(spans: Column) -> Column:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
-    Overlapping data becomes one mark, that of the first. Other columns stay.
+    Overlapping data becomes one mark, that of the first. Other columns stay. Each
+    row is handled by its own text alone, so ``doc_id`` may repeat, be NULL or be absent.
     """
+    labels = learn_labels(docs)
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
             texts = columns["text"].to_pylist()
-            for row, spans in enumerate(columns.pop("_spans").to_pylist()):
-                if spans and texts[row]:
+            for row, text in enumerate(texts):
+                if text and (spans := personal_data_in(text, labels)):
                     parts, done = [], 0
-                    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                        if span["start"] >= done:
-                            parts += [texts[row][done : span["start"]], f"[{span['kind'].upper()}]"]
-                        done = max(done, span["end"])
-                    texts[row] = "".join(parts) + texts[row][done:]
+                    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+                        if start >= done:
+                            parts += [text[done:start], f"[{kind.upper()}]"]
+                        done = max(done, end)
+                    texts[row] = "".join(parts) + text[done:]
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    found = find_personal_data(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_in"), F.col("spans").alias("_spans"))
-    joined = docs.join(found, docs.doc_id == found._found_in, "left").drop("_found_in")
-    return joined.mapInArrow(hide, docs.schema)
+    return docs.mapInArrow(hide, docs.schema)

@@ -262,6 +262,14 @@ def test_data_of_fixed_forms_teaches_its_labels(spark):
     assert all(len(found[text]) == 1 and found[text][0][0] != "identifier" for text in texts)
 
 
+def test_every_row_is_redacted_by_its_own_text(spark):
+    # Made up for the test: no such person or phone exists.
+    rows = [(None, "Ask ann@mail.example.com"), (7, "Call +1 (017) 555-7713 now"), (7, "A longer text, then bo@mail.example.com"), (7, "Nothing here")]
+    hidden = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(None, "Ask [EMAIL]"), (7, "Call [PHONE] now"), (7, "A longer text, then [EMAIL]"), (7, "Nothing here")]
+    assert sorted(map(tuple, hidden), key=str) == sorted(expected, key=str)
+
+
 def test_licences_are_found_in_other_spellings(spark):
     mit = licences.KNOWN[0][1]
     docs = spark.createDataFrame(
