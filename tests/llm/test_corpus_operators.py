@@ -285,6 +285,37 @@ def test_licences_are_found_in_other_spellings(spark):
     assert {r.doc_id: (r.license, r.notices) for r in found} == {1: ("MIT", []), 2: (None, ["Apache-2.0"]), 3: (None, []), 4: (None, [])}
 
 
+def test_whole_licences_and_file_headers_are_found(spark):
+    texts = dict(licences.whole_licences()[::-1])
+    bsd = texts["BSD-3-Clause"].replace("the University", "Example Works").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND")
+    apache = """/*
+ * Copyright 2020 Nobody
+ *
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */
+int main;"""
+    gpl = """import os
+# This program is not a paragraph of its own.
+
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+
+x = 1"""
+    rows = [*texts.items(), ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Nobody\n\n" + bsd.replace("\n3. ", "\n* "))]
+    rows += [("Apache-2.0", re.sub(r"\s+", " ", texts["Apache-2.0"][: texts["Apache-2.0"].index("2. Grant")]) + "changed")]
+    docs = spark.createDataFrame([*((k, text) for k, (_, text) in enumerate(rows)), (100, apache), (101, gpl)], "doc_id long, text string")
+    found = {r.doc_id: (r.license, r.notices) for r in licences.scan_licences(docs, licences.known_licences(spark)).collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"} <= set(texts)
+    assert [found[k][0] for k in range(len(rows))] == [name for name, _ in rows[:-1]] + [None]
+    assert found[100] == (None, ["Apache-2.0"]) and found[101] == (None, ["GPL-3.0-or-later"])
+
+
 def test_grades_hold_for_unseen_documents(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rated = queries.ratings(spark.read.parquet(f"{tables}/labels.parquet"))
