@@ -5,6 +5,7 @@ white space but never go on past any that follows something else, and keeps
 letters, digits and other signs apart. So a text may be cut before white space
 that follows another character, and where ASCII letters, digits and signs meet
 (but for apostrophes, which belong to contractions). Its ids are those of the pieces.
+Names of special tokens, such as ``<|endoftext|>``, stand for these tokens in a text too.
 """
 
 from __future__ import annotations
@@ -48,17 +49,24 @@ def boundaries(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+def special_names(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """Ids of the tokens that are found by name before a text is split into words."""
+    added = tokenizer.get_added_tokens_decoder()
+    if any(token.lstrip or token.rstrip or token.single_word for token in added.values()):
+        raise ValueError("a special token of this vocabulary takes its surroundings into account")
+    return {token.content.encode(): number for number, token in added.items()}
+
+
 @functools.lru_cache(maxsize=2)
 def _table(path: str) -> ChunkTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task a core already
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text here
 
     def encode(chunks: list[bytes]) -> list[list[int]]:
         texts = [chunk.decode() for chunk in chunks]
         return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return ChunkTable(encode, boundaries)
+    return ChunkTable(encode, boundaries, list(special_names(tokenizer)))
 
 
 def encode_texts(texts: pa.Array, path: str) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:

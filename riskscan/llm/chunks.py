@@ -9,6 +9,7 @@ lives in the Python worker, is of fixed size and starts anew when it is full.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain
 
@@ -25,12 +26,20 @@ class ChunkTable:
     """Ids by chunk hash.
 
     ``encode`` turns distinct chunks (bytes) into their ids; ``cuts`` marks the
-    bytes of a block at which a chunk may begin.
+    bytes of a block at which a chunk may begin. Each of ``names`` that stands in
+    a text is a chunk of its own there.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], cuts: Callable[[np.ndarray], np.ndarray]):
+    def __init__(
+        self,
+        encode: Callable[[list[bytes]], Sequence[Sequence[int]]],
+        cuts: Callable[[np.ndarray], np.ndarray],
+        names: Sequence[bytes] = (),
+    ):
         self.encode = encode
         self.cuts = cuts
+        longest_first = sorted(names, key=len, reverse=True)
+        self.names = re.compile(b"|".join(map(re.escape, longest_first))) if names else None
         self._clear()
 
     def _clear(self) -> None:
@@ -50,11 +59,26 @@ class ChunkTable:
         self.used += len(flat)
         return starts, sizes
 
+    def _isolate_names(self, block: Block, edge: np.ndarray) -> None:
+        data, at = block.data.tobytes(), 0
+        while found := self.names.search(data, at):
+            start, end = found.span()
+            if np.searchsorted(block.offsets, start, "right") < np.searchsorted(block.offsets, end):
+                # It begins in one text and ends in another.
+                at = start + 1
+                continue
+            edge[start:end] = False
+            edge[start] = True
+            edge[end : end + 1] = True
+            at = end
+
     def block_ids(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and where each row's begin (one more at the end)."""
         if self.used > STORED_IDS:
             self._clear()
         edge = self.cuts(block.data)
+        if self.names:
+            self._isolate_names(block, edge)
         edge[block.offsets[:-1][block.offsets[:-1] < len(edge)]] = True
         begin = np.flatnonzero(edge)
         end = np.append(begin[1:], len(edge))[: len(begin)]
