@@ -20,8 +20,10 @@ from riskscan.llm import (
     piece_codec,
     quality,
     similar_sets,
+    speculative_bpe,
     token_files,
     top_vectors,
+    zone_clusters,
 )
 from riskscan.sources.tables import read_table
 from riskscan.sources.workspace import run_dir
@@ -49,6 +51,19 @@ def encode_and_decode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_and_decode_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every text, and the text that they decode to."""
+    path = vocabulary(BYTE_TOKENIZER)
+    encoded = speculative_bpe.encode_tokens(documents(spark, tables_dir).select("doc_id", "text"), path)
+    decoded = speculative_bpe.decode_tokens(encoded.select("doc_id", "ids"), path)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and places of personal data in every text."""
     found = personal_data.find_personal_data(documents(spark, tables_dir))
@@ -78,6 +93,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_vectors.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
 
 
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty clusters of the vectors, with each vector's distance to its centroid."""
+    return zone_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known licences and licence notices in every document."""
     return licences.scan_licences(documents(spark, tables_dir), licences.known_licences(spark))
