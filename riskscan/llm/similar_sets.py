@@ -12,17 +12,17 @@ trees are walked together, and pairs of nodes below that bound are left out.
 1. Sets are ordered: shingles of common passages last, the others by hash. Linked
    sets share one of their first ``n - ceil(0.8 n) + 1`` shingles (prefix
    filtering). Those that occur once in the corpus (``repeats``) are left out.
-2. Sets that share such a shingle meet in a task, with small bitmaps; the same sets
-   meet once, however much they share. Trees link those that may be similar. Sets
-   with a common shingle first are dealt to several tasks, in pairs of lots. Equal
-   sets count as one.
+2. Sets that share such a shingle meet in a task, with small bitmaps, under the
+   smallest name among them; so the same sets seldom meet twice, however much they
+   share. Trees link those that may be similar. Sets with a common shingle first
+   are dealt to several tasks, in pairs of lots. Equal sets count as one.
 3. Within the few, tight groups so found, trees with a bit for every shingle
    decide exactly. Large groups are compared in pairs of lots as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
@@ -81,6 +81,12 @@ class Groups:
         self.above[max(a, b)] = min(a, b)
         return a != b
 
+    def edges(self) -> pa.RecordBatch:
+        """Every linked set with the smallest of its group, so that equal findings of many tasks are equal rows."""
+        names = [name for name in self.above if self.root(name) != name]
+        columns = [pa.array([self.root(name) for name in names], pa.int64()), pa.array(names, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
 
 def signature_tree(leaves: list[Leaf]) -> Node:
     """A tree over sets of at least one member, neighbours in size together."""
@@ -206,34 +212,29 @@ def _possible_groups(docs: DataFrame, sets: DataFrame, common, size: int, likene
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "name"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        meetings, names = [], []
+        found: set[tuple[int, int]] = set()
         for _, met in groupby(rows, key=lambda row: row[0]):
-            own = sorted({name for _, name in met})
-            if len(own) > 1 and (meeting := _name(np.array(own))) not in seen:
-                seen.add(meeting)
-                meetings += [meeting] * len(own)
-                names += own
-            if len(names) > 10_000:
-                yield pa.RecordBatch.from_arrays([pa.array(meetings), pa.array(names)], ["meeting", "name"])
-                meetings, names = [], []
-        if names:
-            yield pa.RecordBatch.from_arrays([pa.array(meetings), pa.array(names)], ["meeting", "name"])
+            own = {name for _, name in met}
+            if len(own) > 1:
+                least = min(own)
+                found.update((least, name) for name in own)
+            if len(found) > 100_000:
+                yield _pairs(found, "meeting", "name")
+                found.clear()
+        if found:
+            yield _pairs(found, "meeting", "name")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = Groups()
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        links: list[tuple[int, int]] = []
         for _, met in groupby(rows, key=lambda row: row[0]):
-            links += _by_width({name: (n, bits) for _, name, n, bits in met}, groups, likeness)
-            if len(links) > 10_000:
-                yield _edges(links)
-                links = []
-        if links:
-            yield _edges(links)
-
-    # Most shingles that two sets share bring together the same sets: once is enough.
+            for _ in _by_width({name: (n, bits) for _, name, n, bits in met}, groups, likeness):
+                pass
+        yield groups.edges()
+
+    # All sets that share a shingle meet under the smallest name among them. Most shingles that
+    # two sets share lead to the same one, so a set's bitmap is sent to few meetings.
     meetings = (
         docs.select("text")
         .mapInArrow(deal, "key long, name long")
@@ -254,8 +255,8 @@ def _possible_groups(docs: DataFrame, sets: DataFrame, common, size: int, likene
     return groups
 
 
-def _edges(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
+def _pairs(found: Iterable[tuple[int, int]], *names: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names)
 
 
 def _by_width(sets: dict[int, tuple[int, bytes]], groups: Groups, likeness: int) -> Iterator[tuple[int, int]]:
@@ -298,8 +299,10 @@ def _exact_links(docs: DataFrame, members: DataFrame, common, size: int, likenes
             at += len(shingles)
             bits = int.from_bytes(_bitmap(bit[places[count[places] > 1]], width), "little")
             leaves.append(Leaf(name, len(shingles), bits, 0))
-        links = list(link_sets(leaves, Groups(), likeness))
-        return pa.Table.from_batches([_edges(links)] if links else [], pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        groups = Groups()
+        for _ in link_sets(leaves, groups, likeness):
+            pass
+        return pa.Table.from_batches([groups.edges()])
 
     return (
         docs.join(members, "doc_id")
