@@ -180,15 +180,13 @@ def high_risk_clusters(profile: DataFrame, threshold_pct: float = 40.0) -> DataF
 def flag_transactions(
     assigned: DataFrame,
     high_risk: DataFrame,
-    max_clusters: int,
     cluster: str = "cluster",
     out: str = "predicted_fraud",
 ) -> DataFrame:
     """Adds ``out`` = 1 for rows in a high-risk cluster, else 0.
 
-    ``high_risk`` has at most one row per cluster of the model, so at most
-    ``max_clusters`` rows: it is broadcast under that proven bound and the
-    big side is never shuffled.
+    Only the ids of ``high_risk`` are used, at most one per cluster of the model.
+    So they can be broadcast, and the big side is never shuffled.
     """
     hot = F.broadcast(high_risk.select(F.col(cluster).alias("_hot")).distinct())
     return (

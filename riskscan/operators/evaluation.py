@@ -91,7 +91,7 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
 # -- Score curves ----------------------------------------------------------------------
 
 
-def _score_points(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+def score_points(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     """Distinct scores per group with their positive and negative counts."""
     y = F.col(label)
     return (
@@ -104,7 +104,7 @@ def _score_points(df: DataFrame, label: str, score: str, by: Sequence[str]) -> D
     )
 
 
-def _ranged_points(points: DataFrame, score: str, by: Sequence[str], ranges: int | None) -> DataFrame:
+def ranged_points(points: DataFrame, score: str, by: Sequence[str], ranges: int | None) -> DataFrame:
     """The points with ``_range``, their place among ranges of falling scores.
 
     They are written once, so the range numbers stay as they are whoever reads
@@ -131,7 +131,7 @@ def score_curve(
     number of distinct scores. ``ranges`` is the number of tasks that order the
     scores, by default as many as the session's shuffles have.
     """
-    points = _ranged_points(_score_points(df, label, score, by), score, by, ranges)
+    points = ranged_points(score_points(df, label, score, by), score, by, ranges)
     per_range = points.groupBy(*by, "_range").agg(
         F.sum("pos").alias("_rpos"), F.sum("neg").alias("_rneg"), F.count(F.lit(1)).alias("_rn")
     )
@@ -195,21 +195,25 @@ def best_thresholds(
     return best.where(F.col("best").isNotNull()).select(*by, *[F.col(f"best.{n}") for n in names[1:]])
 
 
-def _areas(curve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """ROC and PR areas by trapezoids from ``tp``, ``fp`` and the previous point."""
-    tp, fp = F.col("tp").cast("double"), F.col("fp").cast("double")
-    ptp, pfp = F.col("ptp").cast("double"), F.col("pfp").cast("double")
-    npos, nneg = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
-    roc_piece = ((fp - pfp) / nneg) * ((tp + ptp) / (F.lit(2.0) * npos))
-    prec = tp / (tp + fp)
-    prev_prec = F.when(ptp + pfp == 0, prec).otherwise(ptp / (ptp + pfp))
-    pr_piece = ((tp - ptp) / npos) * ((prec + prev_prec) / F.lit(2.0))
-    both = (F.col("pos_total") > 0) & (F.col("neg_total") > 0)
-    sums = curve.groupBy(*by).agg(
-        F.first("pos_total").alias("_pos"),
-        F.first("neg_total").alias("_neg"),
-        F.sum(F.when(both, roc_piece)).alias("_roc"),
-        F.sum(F.when(both, pr_piece)).alias("_pr"),
+def _with_areas(curve: DataFrame) -> DataFrame:
+    """The curve plus ``roc`` and ``pr``, the areas between each point and the one before."""
+    tp, fp, npos, nneg = (F.col(c).cast("double") for c in ("tp", "fp", "pos_total", "neg_total"))
+    ptp, pfp = tp - F.col("pos"), fp - F.col("neg")
+    precision = tp / (tp + fp)
+    before = F.when(ptp + pfp == 0, precision).otherwise(ptp / (ptp + pfp))
+    both = (npos > 0) & (nneg > 0)
+    return curve.withColumns(
+        {
+            "roc": F.when(both, (F.col("neg") / nneg) * ((tp + ptp) / (2 * npos))),
+            "pr": F.when(both, (F.col("pos") / npos) * ((precision + before) / 2)),
+        }
+    )
+
+
+def _total_areas(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``*by, auc_roc, auc_pr``: the areas of all pieces together."""
+    sums = pieces.groupBy(*by).agg(
+        F.first("pos_total").alias("_pos"), F.first("neg_total").alias("_neg"), F.sum("roc").alias("_roc"), F.sum("pr").alias("_pr")
     )
 
     def edge(value: Column) -> Column:
@@ -235,14 +239,10 @@ def auc_exact(
     (0, precision of the first point). No positives gives 0.0 for both,
     no negatives 1.0.
     """
-    curve = score_curve(df, label, score, by, ranges)
-    prev = curve.withColumn("ptp", F.col("tp") - F.col("pos")).withColumn(
-        "pfp", F.col("fp") - F.col("neg")
-    )
-    return _areas(prev, by)
+    return _total_areas(_with_areas(score_curve(df, label, score, by, ranges)), by)
 
 
-def auc_binned(
+def binned_curve(
     df: DataFrame,
     label: str = LABEL,
     score: str = "margin",
@@ -250,33 +250,32 @@ def auc_binned(
     num_bins: int = 1000,
     ranges: int | None = None,
 ) -> DataFrame:
-    """``*by, auc_roc, auc_pr`` from a curve thinned to about ``num_bins`` points.
+    """The score curve thinned to at most ``num_bins`` points a group, to draw or to store.
 
-    Neighbouring points are merged into runs that each hold the same share of
-    the positives, so a curve keeps its shape however rare they are. With no more
-    positives than runs, every score that has any stays a point of its own.
+    Runs of neighbouring scores are merged, each of about as many distinct scores.
+    A point has its run's lowest ``score``, ``tp`` and ``fp`` down to there, and
+    ``roc`` and ``pr``, the run's shares of the areas under the full curve. They are
+    added up score by score, so a thinned curve loses shape but no area, wherever
+    the positives lie.
     """
-    curve = score_curve(df, label, score, by, ranges)
-    before = F.col("tp") - F.col("pos")
-    alone = 2 * before + (F.col("pos") > 0).cast("long")
-    share = F.floor(before * F.lit(num_bins) / F.greatest("pos_total", F.lit(1)))
-    chunk = (
-        F.when(F.col("points") <= 2 * num_bins, F.col("idx"))
-        .when(F.col("pos_total") <= num_bins, alone)
-        .otherwise(share)
-    )
-    thinned = curve.groupBy(*by, chunk.alias("_chunk")).agg(
-        F.max("tp").alias("tp"),
-        F.max("fp").alias("fp"),
-        F.first("pos_total").alias("pos_total"),
-        F.first("neg_total").alias("neg_total"),
+    curve = _with_areas(score_curve(df, label, score, by, ranges))
+    run = F.floor((F.col("idx") - 1) * F.lit(num_bins) / F.greatest("points", F.lit(num_bins)))
+    totals = [F.first(c).alias(c) for c in ("pos_total", "neg_total")]
+    return curve.groupBy(*by, run.alias("run")).agg(
+        F.min(score).alias(score), F.max("tp").alias("tp"), F.max("fp").alias("fp"), F.sum("roc").alias("roc"), F.sum("pr").alias("pr"), *totals
     )
-    # At most about num_bins points per group remain, so this window is bounded.
-    w = Window.partitionBy(*by).orderBy("_chunk")
-    prev = thinned.withColumn("ptp", F.coalesce(F.lag("tp").over(w), F.lit(0))).withColumn(
-        "pfp", F.coalesce(F.lag("fp").over(w), F.lit(0))
-    )
-    return _areas(prev, by)
+
+
+def auc_binned(
+    df: DataFrame,
+    label: str = LABEL,
+    score: str = "margin",
+    by: Sequence[str] = (),
+    num_bins: int = 1000,
+    ranges: int | None = None,
+) -> DataFrame:
+    """``*by, auc_roc, auc_pr`` from the points of :func:`binned_curve`."""
+    return _total_areas(binned_curve(df, label, score, by, num_bins, ranges), by)
 
 
 def metrics_table(metrics: DataFrame, names: Sequence[str] = METRIC_NAMES, by: Sequence[str] = ()) -> DataFrame:

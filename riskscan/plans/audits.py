@@ -38,7 +38,7 @@ def scored_txns(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFr
     vectors = scale_features(rows, fit_scaler(rows), keep=(*keep, LABEL))
     scored = stored(S.score_svm(C.assign_clusters(vectors, centers), model, out="svm_flag").drop("scaled"), "scores")
     hot = C.high_risk_clusters(C.cluster_profile(scored))
-    flagged = C.flag_transactions(scored, hot, len(centers), out="kmeans_flag").drop("cluster")
+    flagged = C.flag_transactions(scored, hot, out="kmeans_flag").drop("cluster")
     return flagged.unionByName(txns.where(~usable).select(*keep, LABEL), allowMissingColumns=True)
 
 

@@ -9,6 +9,7 @@ from riskscan.functions.schema import FEATURES, KEY, LABEL
 from riskscan.operators import clustering as C
 from riskscan.plans.prepare import PREPARED_SQL, prepare
 from riskscan.sources.tables import kmeans_centroids
+from riskscan.sources.workspace import stored
 
 STORED_K = 9
 
@@ -65,19 +66,19 @@ def high_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``txn_id, Class, cluster, predicted_fraud`` under the stored model."""
-    assigned, k = _assigned_stored(spark, tables_dir)
+    assigned = stored(_assigned_stored(spark, tables_dir)[0], "assigned")
     hot = C.high_risk_clusters(C.cluster_profile(assigned))
-    return C.flag_transactions(assigned, hot, k).select(KEY, LABEL, "cluster", "predicted_fraud")
+    return C.flag_transactions(assigned, hot).select(KEY, LABEL, "cluster", "predicted_fraud")
 
 
 def sweep_k_fixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``k, model_id, fraud_rate_variance`` for every stored model, in one pass."""
     prep = prepare(spark, tables_dir)
-    stored = C.load_centers(kmeans_centroids(spark, tables_dir))
+    models = C.load_centers(kmeans_centroids(spark, tables_dir))
     scores = C.score_models(
-        prep.scaled, {m: cs for m, (_, cs) in stored.items()}
+        prep.scaled, {m: cs for m, (_, cs) in models.items()}
     )
-    ks = spark.createDataFrame([(m, k) for m, (k, _) in stored.items()], "model_id long, k int")
+    ks = spark.createDataFrame([(m, k) for m, (k, _) in models.items()], "model_id long, k int")
     return F.broadcast(ks).join(scores, "model_id").select("k", "model_id", "fraud_rate_variance")
 
 

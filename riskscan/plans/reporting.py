@@ -19,7 +19,7 @@ from riskscan.plans.prepare import prepare
 from riskscan.plans.svm_detection import svm_on_feed
 from riskscan.sources.csv import csv_sink, result_scan
 from riskscan.sources.tables import card_txns, kmeans_centroids, svm_models
-from riskscan.sources.workspace import run_dir
+from riskscan.sources.workspace import run_dir, stored
 
 
 def clusters_by_fraud_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,11 +42,10 @@ def detector_comparison_fixed(spark: SparkSession, tables_dir: str) -> DataFrame
     prep = prepare(spark, tables_dir)
     centers = C.model_for_k(kmeans_centroids(spark, tables_dir), 9)
     model = S.first_linear_model(svm_models(spark, tables_dir))
-    scored = S.score_svm(C.assign_clusters(prep.scaled, centers), model, out="svm_flag").select(
-        KEY, LABEL, "cluster", "svm_flag"
-    )
+    scored = S.score_svm(C.assign_clusters(prep.scaled, centers), model, out="svm_flag")
+    scored = stored(scored.select(LABEL, "cluster", "svm_flag"), "both-scores")
     hot = C.high_risk_clusters(C.cluster_profile(scored))
-    both = C.flag_transactions(scored, hot, len(centers), out="kmeans_flag")
+    both = C.flag_transactions(scored, hot, out="kmeans_flag")
     tables = {}
     for method, flag in (("KMeans", "kmeans_flag"), ("SVM", "svm_flag")):
         metrics = E.classification_metrics(E.confusion_counts(both, LABEL, flag))
@@ -76,7 +75,7 @@ def score_unlabelled_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
         out="svm_flag",
     ).select(KEY, "cluster", "svm_margin", "svm_flag")
     flagged = C.flag_transactions(
-        scored.dropDuplicates([KEY]), hot, len(centers), out="kmeans_flag"
+        scored.dropDuplicates([KEY]), hot, out="kmeans_flag"
     )
     return flagged.select(KEY, "cluster", "kmeans_flag", "svm_margin", "svm_flag")
 

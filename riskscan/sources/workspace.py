@@ -32,8 +32,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+_made: list[str] = []
+
+
 def stored(table: DataFrame, job: str) -> DataFrame:
-    """Write ``table`` to a new folder and read it back, so that it is computed once."""
+    """Write ``table`` to a new folder and read it back, so that it is computed once.
+
+    Results of a job may read the folder, so it stays until :func:`delete_stored`.
+    """
     path = run_dir(table.sparkSession, job)
+    _made.append(path)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
+
+
+def delete_stored(spark: SparkSession) -> int:
+    """Delete all tables that :func:`stored` made in this process; returns their number.
+
+    Call it when the results of the jobs so far are written or collected: they can't
+    be read again afterwards. Outputs that jobs write for users stay.
+    """
+    files, count = spark.sparkContext._jvm.org.apache.hadoop.fs, 0
+    while _made:
+        path = files.Path(_made.pop())
+        count += path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return count

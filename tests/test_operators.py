@@ -241,7 +241,7 @@ def test_cluster_tables_edges(spark):
     assert [r["fraud"] for r in C.cluster_class_pivot(no_fraud).collect()] == [0, 0]
     border = spark.createDataFrame([(0, 1), (0, 1), (0, 0), (0, 0), (0, 0)], "cluster int, Class int")
     assert C.high_risk_clusters(C.cluster_profile(border)).count() == 0
-    flagged = C.flag_transactions(border, C.high_risk_clusters(C.cluster_profile(border)), 1)
+    flagged = C.flag_transactions(border, C.high_risk_clusters(C.cluster_profile(border)))
     assert {r["predicted_fraud"] for r in flagged.collect()} == {0}
     sweep = spark.createDataFrame([(2, 0.1), (3, 0.3), (4, 0.3), (5, None)], "k int, fraud_rate_variance double")
     assert C.select_k(sweep).first()["k"] == 3
