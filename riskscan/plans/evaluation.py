@@ -9,6 +9,8 @@ from riskscan.functions.exprs import ratio
 from riskscan.functions.schema import LABEL
 from riskscan.operators import evaluation as E
 from riskscan.operators import reports as R
+from riskscan.operators.bootstrap import confidence_intervals
+from riskscan.operators.calibration import calibrate
 from riskscan.sources.tables import detector_scores
 from riskscan.sources.workspace import stored
 
@@ -72,6 +74,16 @@ def tune_score_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def calibrate_detector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability of fraud behind each detector's margins: ``model, margin, n_rows, fraud, probability``."""
+    return calibrate(unique_scores(spark, tables_dir), LABEL, "margin", "model")
+
+
+def metric_confidence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``model, metric, value, low, high``: each detector's metrics with 95 percent bootstrap intervals."""
+    return confidence_intervals(unique_scores(spark, tables_dir), LABEL, "margin", "prediction", "model")
+
+
 def _complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = unique_scores(spark, tables_dir)
     return scores.where(
@@ -184,6 +196,20 @@ f AS (SELECT model, threshold, TP, FP, N - FP AS TN, P - TP AS FN,
       FROM c)
 SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY model ORDER BY F1_Score DESC, threshold DESC) = 1"""
 
+# The value that never falls with the margin and is nearest to the labels: over all stretches of
+# margins around a row, the greatest of the least shares of fraud (its max-min formula).
+CALIBRATE_DETECTOR_SCORES_SQL = f"""WITH {_UNIQUE},
+p AS (SELECT model, margin, count(*)::BIGINT AS n, count_if(Class = 1)::BIGINT AS f FROM u
+      WHERE Class IN (0, 1) AND margin IS NOT NULL AND margin::VARCHAR NOT ILIKE '%nan%' GROUP BY model, margin),
+c AS (SELECT *, row_number() OVER w AS i, sum(n) OVER w AS cn, sum(f) OVER w AS cf FROM p
+      WINDOW w AS (PARTITION BY model ORDER BY margin)),
+s AS (SELECT a.model, a.i AS lo, b.i AS hi, (b.cf - a.cf + a.f) / (b.cn - a.cn + a.n) AS share
+      FROM c a JOIN c b ON a.model = b.model AND a.i <= b.i),
+m AS (SELECT model, lo, hi, min(share) OVER (PARTITION BY model, lo ORDER BY hi DESC) AS least FROM s),
+g AS (SELECT model, hi AS i, lo, least, max(least) OVER (PARTITION BY model, hi ORDER BY lo) AS probability FROM m)
+SELECT c.model, c.margin, c.n AS n_rows, c.f AS fraud, g.probability
+FROM c JOIN g ON c.model = g.model AND c.i = g.i AND g.lo = c.i"""
+
 LABELLED_CONFUSION_SQL = f"""WITH {_UNIQUE}
 SELECT model,
        CASE WHEN Class = 1 THEN 'Fraud' WHEN Class = 0 THEN 'Normal' END AS Actual,
