@@ -52,7 +52,7 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _run(writer, checkpoint: str, once: bool):
+def run_query(writer, checkpoint: str, once: bool):
     q = writer.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if once else q.trigger(processingTime="10 seconds")
     # A query keeps the settings that it starts with, so the session gets its own back.
@@ -127,7 +127,7 @@ def score_feed(
     writer = unique.writeStream.foreachBatch(
         _batch_writer({"scored": scored, "set_aside": set_aside}, out_dir)
     )
-    return _run(writer, f"{out_dir}/_checkpoint", once)
+    return run_query(writer, f"{out_dir}/_checkpoint", once)
 
 
 def flag_feed(
@@ -151,7 +151,7 @@ def flag_feed(
     flag = F.when(F.col("cluster").isin(hot), F.lit(1)).otherwise(F.lit(0))
     unique = assigned.select(KEY, LABEL, "cluster", flag.alias("predicted_fraud")).dropDuplicates([KEY])
     writer = unique.writeStream.foreachBatch(_batch_writer({"flagged": lambda b: b}, out_dir))
-    return _run(writer, f"{out_dir}/_checkpoint", once)
+    return run_query(writer, f"{out_dir}/_checkpoint", once)
 
 
 def cluster_profile_feed(
@@ -175,7 +175,7 @@ def cluster_profile_feed(
         ).write.mode("overwrite").parquet(f"{out_dir}/profile")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(writer, f"{out_dir}/_checkpoint", once)
+    return run_query(writer, f"{out_dir}/_checkpoint", once)
 
 
 def class_balance_feed(
@@ -201,7 +201,7 @@ def class_balance_feed(
         ).write.mode("overwrite").parquet(f"{out_dir}/balance")
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(writer, f"{out_dir}/_checkpoint", once)
+    return run_query(writer, f"{out_dir}/_checkpoint", once)
 
 
 def validate_rows_feed(
@@ -223,13 +223,13 @@ def validate_rows_feed(
         "clean": lambda b: b.where(F.col("reason").isNull()).drop("reason"),
         "quarantine": lambda b: b.where(F.col("reason").isNotNull()),
     }
-    q1 = _run(
+    q1 = run_query(
         feed.dropDuplicates([KEY]).writeStream.foreachBatch(_batch_writer(outputs, out_dir)),
         f"{out_dir}/_checkpoint_rows",
         once,
     )
     counts = feed.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), F.max("reason").alias("reason"))
-    q2 = _run(
+    q2 = run_query(
         counts.writeStream.outputMode("update").foreachBatch(_batch_writer({"counts": lambda b: b}, out_dir)),
         f"{out_dir}/_checkpoint_counts",
         once,
@@ -262,7 +262,7 @@ def confusion_metrics_feed(
         E.classification_metrics(batch).write.mode("overwrite").parquet(f"{out_dir}/metrics")
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write)
-    return _run(writer, f"{out_dir}/_checkpoint", once)
+    return run_query(writer, f"{out_dir}/_checkpoint", once)
 
 
 # -- CSV export lines ------------------------------------------------------------------
@@ -291,12 +291,12 @@ def ingest_lines_feed(
     def arrivals(batch: DataFrame) -> DataFrame:
         return L.parse_records(batch.select("_first.file_name", "_first.line_no", "text", F.sha2("text", 256).alias("text_id")))
 
-    q1 = _run(
+    q1 = run_query(
         bad.writeStream.foreachBatch(_batch_writer({"quarantine": lambda b: b}, out_dir)),
         f"{out_dir}/_checkpoint_quarantine",
         once,
     )
-    q2 = _run(
+    q2 = run_query(
         firsts.writeStream.outputMode("update").foreachBatch(
             _batch_writer({"arrivals": arrivals}, out_dir)
         ),

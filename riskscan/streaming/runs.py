@@ -15,7 +15,7 @@ from riskscan.operators import svm as S
 from riskscan.plans.prepare import learn_scale, prepare
 from riskscan.sources.tables import kmeans_centroids, svm_models
 from riskscan.sources.workspace import run_dir
-from riskscan.streaming import feeds
+from riskscan.streaming import cases, feeds
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:
@@ -84,3 +84,10 @@ def stream_ingest_card_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream-ingest")
     feeds.ingest_lines_feed(spark, table_stream_path(tables_dir, "card_csv_lines"), out)
     return feeds.ingested_records(spark, out)
+
+
+def stream_fraud_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups each merchant's frauds into cases as they arrive; returns the final cases."""
+    out = run_dir(spark, "stream-cases")
+    cases.fraud_cases_feed(spark, table_stream_path(tables_dir, "card_txns"), out)
+    return cases.fraud_cases(spark, out)
