@@ -8,7 +8,8 @@ are picked from the highest of these downward: while fewer than ``k`` rows have
 bit, all of them are in; otherwise only they stay in question. Rows that remain
 in question after the lowest bit have equal scores; the smallest ids get in.
 
-Spark pairs blocks of queries with blocks of rows, so no task holds all of either.
+Every block of rows is indexed once, and blocks of queries pass by it one after the
+other, so a task holds one of each at a time.
 """
 
 from __future__ import annotations
@@ -130,31 +131,30 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, scale:
     block = lambda table, n: table.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("rows")
     )
-    query_blocks = parts(n_queries, QUERIES)
-    queries = block(rows.where("is_query"), query_blocks).select(F.col("block").alias("part"), F.col("rows").alias("queries"))
-    pairs = (
-        block(rows, parts(n_rows, ROWS))
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))))
-        .join(queries, "part")
-        .select("rows", "queries")
-    )
+    # Queries are the smaller side, so they are copied to the blocks of rows, where they follow the block itself.
+    row_blocks = parts(n_rows, ROWS)
+    every_block = F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))
+    asked = block(rows.where("is_query"), parts(n_queries, QUERIES)).select(F.explode(every_block).alias("block"), F.lit(1).alias("turn"), "rows")
+    indexed = block(rows, row_blocks).select("block", F.lit(0).alias("turn"), "rows")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for own, asked in zip(*batch.columns):
-                ids, values = own.values.field("vec_id").to_numpy(), _matrix(own.values.field("embedding"), scale)
-                asked_ids, asked_values = asked.values.field("vec_id").to_numpy(), _matrix(asked.values.field("embedding"), scale)
-                width = min(values.shape[1], asked_values.shape[1])
-                index = BitSlices(values[:, :width])
-                for name, query in zip(asked_ids.tolist(), asked_values[:, :width]):
-                    at = int(np.searchsorted(ids, name))
-                    best = index.top(query, k, at if at < len(ids) and ids[at] == name else None)
-                    columns = [np.full(len(best), name), ids[best], index.values[best] @ query]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-
+        for _, turn, own in (row for batch in batches for row in zip(*batch.columns)):
+            ids, values = own.values.field("vec_id").to_numpy(), _matrix(own.values.field("embedding"), scale)
+            if not turn.as_py():
+                indexed_ids, index = ids, BitSlices(values)
+                continue
+            width = index.values.shape[1]
+            values = np.pad(values[:, :width], ((0, 0), (0, max(0, width - values.shape[1]))))
+            for name, query in zip(ids.tolist(), values):
+                at = int(np.searchsorted(indexed_ids, name))
+                best = index.top(query, k, at if at < len(indexed_ids) and indexed_ids[at] == name else None)
+                columns = [np.full(len(best), name), indexed_ids[best], index.values[best] @ query]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    found = indexed.unionByName(asked).repartition("block").sortWithinPartitions("block", "turn")
     best = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+        found.mapInArrow(search, "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
