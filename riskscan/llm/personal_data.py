@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from itertools import accumulate
 
@@ -33,6 +33,7 @@ FOUND = "identifier"
 ROUNDS = 3
 CONFIDENCE = 0.8
 SUPPORT = 5
+LABELS_AT_ONCE = 500_000
 _SMOOTHING = 0.5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,11 +42,13 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-#: Groups of digits as in phone and card numbers, or one word with a digit or "@" in it.
+_WORD_VALUE = r"[_+/.@-]*+(?P<word>(?=[A-Za-z_+/.-]*+[0-9@])[A-Za-z0-9](?:[A-Za-z0-9_+/@-]|\.(?=[A-Za-z0-9_+/@-]))++)"
+_ALONE = r"(?<![\w+/.@-])"
+#: Groups of digits as in phone and card numbers, with nothing else attached, or one word with a digit or "@" in it.
 _VALUE = re.compile(
-    r"(?<![\w+/.@-])(?:([+(]{0,2}[0-9](?:[ ().-]{0,3}[0-9])++)(?![\w@/+-]|:[0-9])"
-    r"|[_+/.@-]*+((?=[A-Za-z_+/.-]*+[0-9@])[A-Za-z0-9](?:[A-Za-z0-9_+/@-]|\.(?=[A-Za-z0-9_+/@-]))++))"
+    rf"{_ALONE}(?:(?P<run>[+(]{{0,2}}[0-9](?:[ ().-]{{0,3}}[0-9])++)(?P<alone>(?![\w@/+-]|:[0-9]))?|{_WORD_VALUE})"
 )
+_WORD = re.compile(_ALONE + _WORD_VALUE)
 _LEAST = 6
 _MARKED = re.compile(r"""([^\W\d_]{2,24})[ \t"']{0,2}([:=#])[ \t]{0,2}["'(]?\Z""")
 _BEFORE = re.compile(r"""(?:([^\W\d_]{1,24})[ \t]{1,2})?([^\W\d_]{1,24})[ \t]{1,2}["'(]?\Z""")
@@ -103,6 +106,28 @@ def _labels(text: str, start: int, end: int) -> Iterator[str]:
         yield " ".join(["_", *filter(None, after.groups())]).lower()
 
 
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Places of everything that is written like an identifier or a number."""
+    at = refused = 0
+    while True:
+        if at < refused:
+            # No part of a refused run of digits is a number either, so only words are looked for in it.
+            word = _WORD.search(text, at, refused + 2)
+            if word and word.start() < refused:
+                word = _WORD.match(text, word.start())
+                yield word.span("word")
+                at = word.end()
+                continue
+            at = refused
+        if not (found := _VALUE.search(text, at)):
+            return
+        if found["run"] is not None and found["alone"] is None:
+            at, refused = found.start(), found.end()
+            continue
+        yield found.span("word" if found["run"] is None else "run")
+        at = found.end()
+
+
 def labelled_values(text: str, base: list[Span]) -> Iterator[tuple[str, bool, int, int]]:
     """Values with each of their labels: label, whether the value is a seed, start, end.
 
@@ -113,8 +138,7 @@ def labelled_values(text: str, base: list[Span]) -> Iterator[tuple[str, bool, in
             yield label, True, start, end
     taken = sorted((start, end) for _, start, end in base)
     reach = list(accumulate((end for _, end in taken), max))
-    for m in _VALUE.finditer(text):
-        start, end = m.span(m.lastindex)
+    for start, end in _values(text):
         before = bisect_left(taken, (end,))
         if end - start >= _LEAST and not (before and reach[before - 1] > start):
             seed = bool(_KEY.fullmatch(text, start, end))
@@ -148,37 +172,75 @@ def trusted_labels(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return labels.where((F.col("trust") >= CONFIDENCE) & (F.col("values") >= SUPPORT)).select("label")
 
 
-def learn_labels(docs: DataFrame) -> frozenset[str]:
-    """The labels that mark identifiers in the texts of ``docs``."""
+def learn_labels(docs: DataFrame) -> DataFrame:
+    """``label``: those that mark identifiers in the texts of ``docs``."""
     found = docs.where("text is not null").select("text").mapInArrow(_edges, "label string, value long, seed boolean")
     edges = stored(found.groupBy("label", "value").agg(F.max("seed").alias("seed")), "labels")
-    return frozenset(row.label for row in trusted_labels(edges).toLocalIterator())
+    return stored(trusted_labels(edges), "trusted-labels")
+
+
+def identifiers_in(text: str, labels: frozenset[str], base: list[Span]) -> set[tuple[int, int]]:
+    """Places beside one of ``labels`` that hold no data of a fixed form."""
+    if not labels:
+        return set()
+    return {(start, end) for label, _, start, end in labelled_values(text, base) if label in labels} - {span[1:] for span in base}
+
+
+def _with_places(docs: DataFrame, places: str, labels_at_once: int) -> tuple[DataFrame, frozenset[str]]:
+    """``docs`` plus ``places`` of identifiers, and the labels that remain to be looked for.
+
+    No task holds more than about ``labels_at_once`` labels. If there are more, all
+    but the last lot are looked for here, in a pass over the texts for each.
+    """
+    known = learn_labels(docs)
+    lots = -(-known.count() // labels_at_once)
+    docs = docs.withColumn(places, F.array().cast("array<struct<start:int,end:int>>"))
+    labels: frozenset[str] = frozenset()
+    for lot in range(lots):
+        if lot:
+            docs = stored(docs.mapInArrow(_looking_for(labels, places), docs.schema), "identifiers")
+        own = known.where(F.pmod(F.xxhash64("label"), F.lit(lots)) == lot)
+        labels = frozenset(row.label for row in own.toLocalIterator())
+    return docs, labels
+
+
+def _looking_for(labels: frozenset[str], places: str):
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(batch.schema.names, batch.columns))
+            found = []
+            for text, before in zip(columns["text"].to_pylist(), columns[places].to_pylist()):
+                new = identifiers_in(text or "", labels, fixed_forms(text or ""))
+                found.append([*before, *({"start": start, "end": end} for start, end in new)])
+            columns[places] = pa.array(found, batch.schema.field(places).type)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return look
 
 
-def personal_data_in(text: str, labels: frozenset[str]) -> list[Span]:
-    """Data of fixed forms, then identifiers beside one of ``labels``."""
+def personal_data_in(text: str, labels: frozenset[str], places: Sequence[dict] = ()) -> list[Span]:
+    """Data of fixed forms, then identifiers beside one of ``labels`` or at ``places``."""
     base = fixed_forms(text)
-    known = {(start, end) for _, start, end in base}
-    learned = {(start, end) for label, _, start, end in labelled_values(text, base) if label in labels} if labels else set()
-    return base + [(FOUND, *place) for place in sorted(learned - known)]
+    learned = identifiers_in(text, labels, base) | {(place["start"], place["end"]) for place in places}
+    return base + [(FOUND, *place) for place in sorted(learned)]
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, labels_at_once: int = LABELS_AT_ONCE) -> DataFrame:
     """``doc_id`` and ``spans``: all personal data of each text, kind by kind, then by place.
 
     Places count characters; ends are exclusive. Learned identifiers never overlap
     data of a fixed form. A NULL or empty text has none.
     """
-    labels = learn_labels(docs)
+    docs, labels = _with_places(docs.selectExpr("cast(doc_id as long) doc_id", "text"), "places", labels_at_once)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [personal_data_in(text or "", labels) for text in batch.column(1).to_pylist()]
+            rows = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
+            found = [personal_data_in(text or "", labels, places) for text, places in rows]
             spans = [[dict(zip(("kind", "start", "end"), span)) for span in row] for row in found]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, _SPANS)], ["doc_id", "spans"])
 
-    schema = "doc_id long, spans array<struct<kind:string,start:int,end:int>>"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(find, schema)
+    return docs.mapInArrow(find, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
 
 
 def of_kind(spans: Column, *kinds: str) -> Column:
@@ -190,20 +252,21 @@ def printed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(docs: DataFrame) -> DataFrame:
+def redact(docs: DataFrame, labels_at_once: int = LABELS_AT_ONCE) -> DataFrame:
     """``docs`` with all personal data in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping data becomes one mark, that of the first. Other columns stay. Each
     row is handled by its own text alone, so ``doc_id`` may repeat, be NULL or be absent.
     """
-    labels = learn_labels(docs)
+    column = "places" + "_" * max(map(len, docs.columns))  # longer than any name in use
+    marked, labels = _with_places(docs, column, labels_at_once)
 
     def hide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns))
-            texts = columns["text"].to_pylist()
+            texts, places = columns["text"].to_pylist(), columns.pop(column).to_pylist()
             for row, text in enumerate(texts):
-                if text and (spans := personal_data_in(text, labels)):
+                if text and (spans := personal_data_in(text, labels, places[row])):
                     parts, done = [], 0
                     for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
                         if start >= done:
@@ -213,4 +276,4 @@ def redact(docs: DataFrame) -> DataFrame:
             columns["text"] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.mapInArrow(hide, docs.schema)
+    return marked.mapInArrow(hide, docs.schema)
