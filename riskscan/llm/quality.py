@@ -132,7 +132,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> Mod
                 yield pa.RecordBatch.from_arrays([grades[block.rows], lists], ["grade", "features"])
 
     # At most ``sample`` ids and grades, so they fit in every task.
-    rated = docs.join(F.broadcast(chosen), docs.doc_id == chosen.rated).select("grade", "text")
+    texts = docs.select("doc_id", "text")
+    rated = texts.join(F.broadcast(chosen), texts.doc_id == chosen.rated).select("grade", "text")
     found = rated.mapInArrow(listed, "grade int, features array<int>").toArrow().combine_chunks()
     lists = found.column("features").combine_chunks()
     if not len(lists):

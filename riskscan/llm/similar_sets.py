@@ -284,6 +284,8 @@ def _exact_links(docs: DataFrame, members: DataFrame, common, size: int, likenes
         for batch in batches:
             names, roots, lots = (batch.column(k).to_pylist() for k in (1, 2, 3))
             for row, shingles in _shingles(batch.column(0), size, common.value):
+                if _name(shingles) != names[row]:
+                    continue  # another text with the same id
                 meet = _meetings(names[row] % lots[row], lots[row])
                 columns = [[roots[row]] * len(meet), meet, [names[row]] * len(meet), [shingles.tobytes()] * len(meet)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["root", "meeting", "name", "shingles"])
@@ -319,8 +321,9 @@ def similar_documents(
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A text of fewer words than ``size`` has one shingle, all its words. NULL, empty
-    and blank texts have none and link with nothing. ``doc_id`` must be unique; rows
-    without one are left out.
+    and blank texts have none and link with nothing. Rows that share an id are compared
+    each by its own text, and each has a row in the result; rows without one are
+    left out.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     common = repeats.frequent_cells(

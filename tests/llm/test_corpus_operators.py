@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -227,6 +228,56 @@ def test_personal_data_of_fixed_forms():
         assert personal_data.fixed_forms(text) == expected
 
 
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+CARD = re.compile(r"[0-9]([ -]?[0-9])+")
+PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+
+def _digits(text):
+    return [int(c) for c in text if c.isdigit()]
+
+
+def _card_number(text):
+    digits = _digits(text)[::-1]
+    doubled = [d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)]
+    return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+def test_fixed_forms_equal_plain_patterns():
+    pick, parts = random.Random(11), ["1", "1.2", ".33", "25", "255", "4111111111111111", "555", " ", "-", ".", "a", "b.c", "@", "+", "(", ")", "%", "é", "\n"]
+    rules = {"email": (EMAIL, lambda m: True), "ip": (IP, lambda m: all(int(p) <= 255 for p in m.split("."))), "card": (CARD, _card_number), "phone": (PHONE, lambda m: 9 <= len(_digits(m)) <= 15)}
+    found = set()
+    for _ in range(30_000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 16)))
+        expected = [(kind, *m.span()) for kind, (form, keep) in rules.items() for m in form.finditer(text) if keep(m[0])]
+        assert personal_data.fixed_forms(text) == expected, text
+        found.update(kind for kind, _, _ in expected)
+    assert found == set(rules)
+
+
+def test_long_lines_of_numbers_take_linear_time():
+    labels = frozenset({"x: _"})
+    seconds = []
+    for size in (60_000, 480_000):
+        start = time.process_time()
+        personal_data.personal_data_in("1 " * size + "1x", labels)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * max(seconds[0], 0.01)  # eight times the text; quadratic time would be 64 times
+
+
+def test_labels_may_be_looked_for_in_several_passes(spark):
+    # Made up for the test: no such phone or key exists.
+    rows = [(k, f"{label}: +1 (017) 555-77{k}3 x", "p") for k, label in enumerate(["phone", "mobile", "fax", "home"] * 8)]
+    rows += [(100, "Fax: 017 555-7713 or home: 017 555-7719", "q"), (101, None, "r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, places string")
+    expected = {tuple(r) for r in personal_data.redact(docs).collect()}
+    assert (100, "Fax: [IDENTIFIER] or home: [IDENTIFIER]", "q") in expected
+    assert {tuple(r) for r in personal_data.redact(docs, labels_at_once=2).collect()} == expected
+    spans = lambda found: {r.doc_id: r.spans for r in found.collect()}
+    assert spans(personal_data.find_personal_data(docs, labels_at_once=2)) == spans(personal_data.find_personal_data(docs))
+
+
 def test_identifiers_are_learned_from_their_labels(spark):
     key = hashlib.sha256
     rows = [(k, f'é token = "{key(str(k).encode()).hexdigest()}" end') for k in range(20)]
