@@ -14,7 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Every round gives a node the smallest label around it and then that label's
     own, so paths shrink by half. Each round is written out, which cuts lineage.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(edges.select(F.inline(ways)).distinct(), "edges")
     labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "labels")
     while True:
         around = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("root").alias("near"))

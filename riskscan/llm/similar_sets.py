@@ -346,7 +346,9 @@ def similar_documents(
     groups = _possible_groups(docs, distinct, common, size, likeness, sketch_bits)
     members = stored(firsts.join(groups, firsts.name == groups.node).select("doc_id", "name", "n_shingles", "root"), "members")
     lots = members.groupBy("root").agg(F.ceil(F.sum("n_shingles") / LOT_SHINGLES).alias("lots"))
-    links = _exact_links(docs, members.join(lots, "root").select("doc_id", "name", "root", "lots"), common, size, likeness)
+    # Stored, so that its size is known: while it is small enough to be sent to all tasks, no text is shuffled.
+    placed = stored(members.join(lots, "root").select("doc_id", "name", "root", "lots"), "placed-members")
+    links = _exact_links(docs, placed, common, size, likeness)
     linked = components(links)
     common.destroy()
     named = sets.join(linked, sets.name == linked.node, "left").select("doc_id", "n_shingles", F.coalesce("root", "name").alias("root"))
