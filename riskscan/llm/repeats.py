@@ -125,10 +125,11 @@ def maybe_repeated(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 def frequent_cells(
     docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = 20
 ) -> Broadcast:
-    """Broadcast flags of the cells that stand out: those of common hashes, and a few more.
+    """Broadcast counts of the cells that stand out: those of common hashes, and a few more. Others have 0.
 
     Every hash counts towards one of ``2**bits`` cells. A cell stands out if its
-    count exceeds the mean by more than chance does.
+    count exceeds the mean by more than chance does; the mean is taken off, so what
+    is left is about the number of times that its common hash occurs.
     """
     slice_bits = max(0, bits - 4)
 
@@ -156,5 +157,5 @@ def frequent_cells(
     totals = np.zeros((1 << (bits - slice_bits), 1 << slice_bits), np.int64)
     for row in merged.collect():  # 8 bytes a cell
         totals[row.part] = np.frombuffer(row.counts, np.int64)
-    mean = totals.mean()
-    return docs.sparkSession.sparkContext.broadcast(totals.ravel() > mean + 8 * mean**0.5 + 64)
+    more = totals.ravel() - int(totals.mean())
+    return docs.sparkSession.sparkContext.broadcast(np.where(more > 8 * totals.mean() ** 0.5 + 64, more, 0))

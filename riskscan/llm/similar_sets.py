@@ -15,7 +15,8 @@ trees are walked together, and pairs of nodes below that bound are left out.
 2. Sets that share such a shingle meet in a task, with small bitmaps, under the
    smallest name among them; so the same sets seldom meet twice, however much they
    share. Trees link those that may be similar. Sets with a common shingle first
-   are dealt to several tasks, in pairs of lots. Equal sets count as one.
+   are dealt to several tasks, in pairs of lots, the more the commoner the shingle is.
+   Equal sets count as one.
 3. Within the few, tight groups so found, trees with a bit for every shingle
    decide exactly. Large groups are compared in pairs of lots as well.
 """
@@ -40,6 +41,7 @@ from riskscan.sources.workspace import stored
 WORDS = 5
 LIKENESS = 80
 LOTS = 8
+LOT_SETS = 100_000
 LOT_SHINGLES = 500_000
 _FAN = 8
 _MEMBER_BITS = 26
@@ -150,12 +152,16 @@ def _shingles(texts: pa.Array, size: int, common: np.ndarray | None = None) -> I
                 few = found.hashes[found.first[row] : found.first[row + 1]]
                 own = mix(ngrams(few, len(few)) + np.uint64(len(few)))
             if common is not None:
-                cell = (own >> np.uint64(65 - len(common).bit_length())).astype(np.int64)
-                own = (own >> np.uint64(1)) | np.where(common[cell], _COMMON, np.uint64(0))
-                own = np.unique(own)
+                own = own >> np.uint64(1)
+                own = np.unique(own | np.where(_times(own, common) > 0, _COMMON, np.uint64(0)))
             yield block.rows.start + row, own
 
 
+def _times(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """About how often each common shingle occurs; 0 for the others. Their top bit isn't part of the hash."""
+    return common[((shingles & ~_COMMON) >> np.uint64(64 - len(common).bit_length())).astype(np.int64)]
+
+
 def _name(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -204,8 +210,10 @@ def _possible_groups(docs: DataFrame, sets: DataFrame, common, size: int, likene
                 start = _prefix(shingles, likeness)
                 start = start[repeats.maybe_repeated(start, repeated.value)]
                 own = [start[start < _COMMON]]
-                if len(shared := start[len(own[0]) :]):
-                    own += [mix(shared + np.uint64(k + 1)) for k in _meetings(name % LOTS, LOTS)]
+                shared = start[len(own[0]) :]
+                lots = np.maximum(LOTS, -(-_times(shared, common.value) // LOT_SETS))
+                for n in np.unique(lots).tolist():
+                    own += [mix(shared[lots == n] + np.uint64(k + 1)) for k in _meetings(name % n, n)]
                 keys += own
                 names.append(name)
                 counts.append(sum(map(len, own)))

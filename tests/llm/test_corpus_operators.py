@@ -166,6 +166,16 @@ def test_similar_documents_are_grouped_exactly(docs, texts):
     assert sum(doc_id != group for doc_id, (_, group) in expected.items()) > 15
 
 
+def test_sets_of_very_common_shingles_meet_in_more_lots(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "LOT_SETS", 10)
+    pick = random.Random(8)
+    base = [f"w{k}" for k in range(60)]
+    texts = {k: " ".join(f"x{pick.random()}" if pick.random() < 0.03 else w for w in base) for k in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    found = similar_sets.similar_documents(docs, sketch_bits=20)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == _similar(texts)
+
+
 def test_signature_trees_link_what_pairs_link():
     pick = random.Random(3)
     base = pick.sample(range(2000), 60)
