@@ -136,8 +136,8 @@ def frequent_cells(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int64)
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *hashes_of(batch)])
-            np.add.at(counts, (hashes >> np.uint64(64 - bits)).astype(np.int64), 1)
+            for hashes in hashes_of(batch):  # one row's at a time, to hold little
+                np.add.at(counts, (hashes >> np.uint64(64 - bits)).astype(np.int64), 1)
         parts = counts.reshape(-1, 1 << slice_bits)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(len(parts)), pa.int32()), pa.array([p.astype("<i4").tobytes() for p in parts])], ["part", "counts"]

@@ -198,7 +198,7 @@ def _possible_groups(docs: DataFrame, sets: DataFrame, common, size: int, likene
 
     def prefixes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, shingles in distinct_sets(batch, set()):
-            yield _prefix(shingles, likeness)
+            yield _prefix(shingles, likeness).copy()  # a view would keep the other shingles in memory
 
     repeated = repeats.repeated_cells(docs.select("text"), prefixes, sketch_bits)
 
