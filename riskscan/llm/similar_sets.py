@@ -44,6 +44,7 @@ LOTS = 8
 LOT_SETS = 100_000
 LOT_SHINGLES = 500_000
 _FAN = 8
+_BLOCK_BYTES = 1 << 18
 _MEMBER_BITS = 26
 _COMMON = np.uint64(1 << 63)
 
@@ -141,7 +142,7 @@ def link_sets(leaves: list[Leaf], groups: Groups, likeness: int) -> Iterator[tup
 
 def _shingles(texts: pa.Array, size: int, common: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """(row, distinct shingles in order) of every text that has words."""
-    for block in blocks(texts):
+    for block in blocks(texts, _BLOCK_BYTES):
         found = words(block, lower=True)
         at = within_rows(found.first, size)
         hashes = ngrams(found.hashes, size)[at] if len(at) else np.zeros(0, np.uint64)

@@ -68,7 +68,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the multiplier and of its inverse, modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << max(n - 1, BLOCK_BYTES).bit_length()
+        size = 1 << n.bit_length()
         _powers = tuple(
             np.multiply.accumulate(np.append(np.uint64(1), np.full(size - 1, base, np.uint64)))
             for base in (_MULTIPLIER, _INVERSE)
