@@ -290,23 +290,14 @@ def _by_width(sets: dict[int, tuple[int, bytes]], groups: Groups, likeness: int)
 def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``docs`` without most of those whose id isn't in ``members``, so that few texts are shuffled to meet them.
 
-    Ids are looked up by hash in one table of bits, 8 MB for any number of members.
+    Ids are looked up by hash in one table of bits, 8 MB in 2,049 rows for any number of members.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _MEMBER_BITS))
-    maps = members.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-    table = np.zeros((1 << _MEMBER_BITS) // 8 + 8192, np.uint8)
-    for row in maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator():
-        table[row.part * 4096 : (row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, bit = (batch.column(k).to_numpy() for k in (2, 3))
-            found = shared.value[part * 4096 + bit // 8] >> (bit % 8).astype(np.uint8) & 1
-            yield batch.filter(pa.array(found.astype(bool))).select(["doc_id", "text"])
-
-    placed = docs.select("doc_id", "text", F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
-    return placed.mapInArrow(select, "doc_id long, text string")
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    maps = members.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    placed = docs.select("doc_id", "text", part.alias("part")).join(F.broadcast(maps), "part")
+    return placed.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select("doc_id", "text")
 
 
 def _exact_links(docs: DataFrame, members: DataFrame, common, size: int, likeness: int) -> DataFrame:
