@@ -278,6 +278,24 @@ def test_kmeans_with_fewer_points_than_k(spark):
     assert sum(r["size"] for r in sizes) == 12
 
 
+def _groups_far_from_zero(spark, groups=6, size=50):
+    rng = random.Random(3)
+    rows = [([1e6 + 10 * g + rng.random(), rng.random() - 20 * g], int(g == 2)) for g in range(groups) for _ in range(size)]
+    return spark.createDataFrame(rows, "scaled array<double>, Class int").repartition(3).persist()
+
+
+def test_all_clusterings_of_a_sweep_share_their_passes(spark):
+    df = _groups_far_from_zero(spark)
+    last_job = lambda: max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    df.count()
+    before = last_job()
+    sweep, fitted = C.sweep_k(df, range(2, 16), max_iter=20)
+    df.count()
+    assert last_job() - before < 50
+    assert sorted(fitted) == list(range(2, 16)) and all(len(centers) == k for k, centers in fitted.items())
+    assert {r["k"]: r["fraud_rate_variance"] for r in sweep.collect()}[6] == pytest.approx(1 / 6)
+
+
 def test_svm_separates_separable_rows(spark):
     rng = random.Random(5)
     rows = [([rng.uniform(1, 2), rng.uniform(-1, 1)], 1) for _ in range(60)]
