@@ -70,6 +70,16 @@ def test_one_model_of_any_size_assigns_the_nearest_centre(spark):
         assert got == {k: near(v) for k, v in rows}
 
 
+def test_clusters_of_many_models_are_found_once(spark, capsys):
+    df = spark.createDataFrame([([1.0, 2.0], 1), ([5.0, 5.0], 0)], "scaled array<double>, Class int")
+    models = {7: [(0, [0.0, 0.0]), (1, [5.0, 5.0])], 8: [(0, [1.0, 1.0])]}
+    assigned = C.assign_many(df, models)
+    assigned.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(map(tuple, assigned.collect())) == [(0, 7, 1), (0, 8, 0), (1, 7, 0), (1, 8, 0)]
+    assert C.assign_many(df, {}).count() == 0
+
+
 def _brute_auc(rows):
     P = sum(y for _, y in rows)
     N = len(rows) - P
