@@ -306,6 +306,18 @@ def test_all_clusterings_of_a_sweep_share_their_passes(spark):
     assert {r["k"]: r["fraud_rate_variance"] for r in sweep.collect()}[6] == pytest.approx(1 / 6)
 
 
+def test_a_longer_fit_goes_on_from_the_sweep(spark):
+    df = _groups_far_from_zero(spark)
+    _, fitted = C.sweep_k(df, range(2, 9), max_iter=2)
+    for k in (4, 8):
+        for (_, ours), (_, sweeps) in zip(C.fit_many(df, [k], max_iter=2)[k], fitted[k], strict=True):
+            assert ours == pytest.approx(sweeps, rel=1e-12)
+    centers = C.fit_many(df, [8], max_iter=200)[8]
+    means = C.assign_clusters(df, centers).groupBy("cluster").agg(F.avg(F.col("scaled")[0]), F.avg(F.col("scaled")[1]))
+    for cluster, *mean in means.collect():
+        assert mean == pytest.approx(dict(centers)[cluster], abs=1e-4)
+
+
 def test_svm_separates_separable_rows(spark):
     rng = random.Random(5)
     rows = [([rng.uniform(1, 2), rng.uniform(-1, 1)], 1) for _ in range(60)]
