@@ -12,6 +12,7 @@ from riskscan.functions.exprs import format_fixed, unit_hash
 from riskscan.operators import clustering as C
 from riskscan.operators import evaluation as E
 from riskscan.operators import features as FT
+from riskscan.operators import kmeans
 from riskscan.operators import profiling as P
 from riskscan.operators import reports as R
 from riskscan.operators import svm as S
@@ -318,6 +319,19 @@ def test_a_longer_fit_goes_on_from_the_sweep(spark):
         assert mean == pytest.approx(dict(centers)[cluster], abs=1e-4)
 
 
+def test_all_rounds_of_a_fit_read_the_same_converted_rows(spark, monkeypatch):
+    df = _groups_far_from_zero(spark)
+    read, move = [], kmeans._move
+
+    def noted(rows, *args):
+        read.append((rows.id(), rows.is_cached, sum(len(part) for part in rows.collect())))
+        return move(rows, *args)
+
+    monkeypatch.setattr(kmeans, "_move", noted)
+    C.fit_many(df, [4, 8], max_iter=5)
+    assert len(read) > 2 and set(read) == {(read[0][0], True, 300)}
+
+
 def test_svm_separates_separable_rows(spark):
     rng = random.Random(5)
     rows = [([rng.uniform(1, 2), rng.uniform(-1, 1)], 1) for _ in range(60)]
